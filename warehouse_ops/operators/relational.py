@@ -51,14 +51,15 @@ def anti_join_not_in(left: DataFrame, right: DataFrame, key: str,
 def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Rows sharing key and version must be identical. Implemented as a max over a
-    struct led by the version column, which aggregates partially on the map side, so
-    a key holding a large share of rows costs no more than any other.
+    Rows sharing key and version must be identical. The newest version per key is a
+    fixed-width hash aggregation (partial on the map side, so a key holding a large
+    share of rows costs no more than any other); the rows are joined back to it and
+    exact copies collapse in a ``distinct`` that reuses the join's partitioning.
     """
-    others = [c for c in df.columns if c not in (key, version)]
-    best = df.groupBy(key).agg(F.max(F.struct(version, *others)).alias("_v"))
-    return best.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c)
-                         for c in df.columns])
+    newest = df.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_newest"))
+    joined = df.join(newest, F.col(key).eqNullSafe(F.col("_key"))
+                     & F.col(version).eqNullSafe(F.col("_newest")))
+    return joined.select(*df.columns).distinct()
 
 
 def mark_copies(df: DataFrame, status_col: str, first: str, rest: str,
@@ -78,7 +79,7 @@ def mark_copies(df: DataFrame, status_col: str, first: str, rest: str,
                   F.lit(0).cast("long"), F.expr(f"(_n - 2) div {chunk_rows}"))))
               .withColumn("_m", F.least(F.lit(chunk_rows).cast("long"),
                                         F.col("_n") - 1 - F.col("_chunk") * chunk_rows))
-              .repartition())
+              .repartition("_chunk", *cols))
     rests = (chunks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_m"))))
              .select(*cols, F.lit(rest).alias(status_col)))
     return firsts.unionByName(rests)

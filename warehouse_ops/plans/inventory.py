@@ -43,7 +43,8 @@ FIRST_USER_TABID = 100
 INVENTORY_COLUMNS = ("tabname", "tabid", "dbspace", "partnum", "dbname",
                      "tipo", "spcused", "extents", "conblob")
 
-_NULL_NAME = F.lit(None).cast("string")
+def _null_name() -> Column:
+    return F.lit(None).cast("string")
 
 
 def is_lob_column() -> Column:
@@ -77,24 +78,24 @@ def _driving_rows(cat: Catalog) -> DataFrame:
 
     plain_tables = tables.where(user & (F.col("tabtype") == "T") & (F.col("partnum") != 0)).select(
         "tabid", "partnum", F.lit("T").alias("tipo"),
-        _NULL_NAME.alias("indexname"), _NULL_NAME.alias("idxname"))
+        _null_name().alias("indexname"), _null_name().alias("idxname"))
 
     table_fragments = (cat.sysfragments.where(F.col("fragtype") == "T")
                        .join(tables.select("tabid"), "tabid", "left_semi")
                        .select("tabid", F.col("partn").alias("partnum"), F.lit("TF").alias("tipo"),
-                               _NULL_NAME.alias("indexname"), _NULL_NAME.alias("idxname")))
+                               _null_name().alias("indexname"), _null_name().alias("idxname")))
 
     # A NULL strategy is neither single-partition nor fragmented, so it is dropped.
     index_partitions = (cat.sysfragments
                         .where(user & (F.col("fragtype") == "I") & F.col("strategy").isNotNull())
                         .select("tabid", F.col("partn").alias("partnum"),
                                 F.when(F.col("strategy") == "I", "I").otherwise("IF").alias("tipo"),
-                                "indexname", _NULL_NAME.alias("idxname")))
+                                "indexname", _null_name().alias("idxname")))
 
     indexes = cat.sysindices.where(user).select("tabid", "idxname")
     attached = anti_join_not_in(indexes, cat.sysfragments, "tabid", "idxname", "indexname")
     attached_indexes = attached.join(tables.select("tabid", "partnum"), "tabid").select(
-        "tabid", "partnum", F.lit("IA").alias("tipo"), _NULL_NAME.alias("indexname"), "idxname")
+        "tabid", "partnum", F.lit("IA").alias("tipo"), _null_name().alias("indexname"), "idxname")
 
     return (plain_tables.unionByName(table_fragments).unionByName(index_partitions)
             .unionByName(attached_indexes))

@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "warehouse_ops",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # broadcast only on measured sizes: no static estimate-based broadcasts,
+               # adaptive execution converts a join once a side's shuffle output is small
+               .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+               .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
