@@ -1,11 +1,12 @@
 """Exact per-group medians that stay correct and balanced when one group holds most rows.
 
-Grouped percentile aggregates keep every distinct value of a group in one task's
-memory. Instead, rows are globally sorted by (group, value) with range partitioning,
-which splits a large group over many tasks. Each row's global rank is its position
-within its partition plus the sizes of all earlier partitions (one small count per
-partition). A group's rows then hold consecutive ranks, so its middle rows are found
-by an equi-join on rank.
+Spark's exact ``median`` aggregate keeps a group's distinct values in one task's
+memory, which is fine for groups up to a bounded size. Groups above that bound are
+handled without gathering them: their rows are globally sorted by (group, value)
+with range partitioning, which splits a large group over many tasks. Each row's
+global rank is its position within its partition plus the sizes of all earlier
+partitions (one small count per partition). A group's rows then hold consecutive
+ranks, so its middle rows are found by an equi-join on rank.
 """
 
 from __future__ import annotations
@@ -37,9 +38,32 @@ def global_ranks(df: DataFrame, group: str, value: str) -> DataFrame:
         group, value, (F.col("_off") + local).alias("_rank"))
 
 
-def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
-    """``(group, n, median)`` over non-NULL values; an even count averages the two middle values."""
-    ranked = global_ranks(df.where(F.col(value).isNotNull()), group, value)
+# Groups with at most this many values use the in-memory exact median aggregate.
+DEFAULT_IN_MEMORY_GROUP_ROWS = 1_000_000
+
+
+def group_medians(df: DataFrame, group: str, value: str,
+                  max_group_rows: int = DEFAULT_IN_MEMORY_GROUP_ROWS) -> DataFrame:
+    """``(group, n, median)`` over non-NULL values; an even count averages the two middle values.
+
+    Groups of at most ``max_group_rows`` values use ``median`` (exact, linear
+    interpolation between the two middle ranks); larger groups, of which there are at
+    most ``rows / max_group_rows``, use ranks from a global range sort.
+    """
+    values = df.select(group, value).where(F.col(value).isNotNull())
+    sizes = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    # at most rows / max_group_rows keys, so the key list has a proven bound
+    large = sizes.where(F.col("_n") > max_group_rows).select(group)
+    small = (values.join(bounded_broadcast(large), group, "left_anti").groupBy(group)
+             .agg(F.count(F.lit(1)).alias("n"), F.median(value).alias("median")))
+    if large.isEmpty():
+        return small
+    return small.unionByName(_sorted_medians(values.join(bounded_broadcast(large), group,
+                                                         "left_semi"), group, value))
+
+
+def _sorted_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    ranked = global_ranks(df, group, value)
     bounds = ranked.groupBy(group).agg(F.min("_rank").alias("_lo"), F.count(F.lit(1)).alias("n"))
     targets = bounds.select(group, "n", F.explode(F.array_distinct(F.array(
         F.col("_lo") + F.expr("(n - 1) div 2"), F.col("_lo") + F.expr("n div 2")))).alias("_rank"))

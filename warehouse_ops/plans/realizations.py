@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..operators.order_stats import group_medians
 from ..operators.relational import bounded_broadcast, latest_versions
+from ..session import cut_lineage
 from .rules import LEVELS
 
 MICROS_PER_DAY = 86_400_000_000
@@ -120,7 +121,8 @@ def indicator_value_outliers(rows: DataFrame) -> DataFrame:
     Medians are exact (mean of the two middle values for an even count) and computed
     without gathering any indicator's values in one task.
     """
-    latest = _latest_valued(rows).select("row_id", "ncodind", "nvalor")
+    # every median pass reads the latest versions, so they are materialized once
+    latest = cut_lineage(_latest_valued(rows).select("row_id", "ncodind", "nvalor"), "outliers")
     med = group_medians(latest, "ncodind", "nvalor").select(
         "ncodind", F.col("median").alias("median_value"))
     dev = latest.join(bounded_broadcast(med), "ncodind").withColumn(
