@@ -253,3 +253,14 @@ def approx_object_size_quantiles(cat: Catalog, accuracy: int = 10_000) -> DataFr
         "tipo", "objects", F.col("_q")[0].cast("bigint").alias("p50_kib"),
         F.col("_q")[1].cast("bigint").alias("p90_kib"),
         F.col("_q")[2].cast("bigint").alias("p99_kib"))
+
+
+def storage_by_owner(cat: Catalog) -> DataFrame:
+    """Objects and total KiB per owner of the owning table (from systables), per object kind.
+
+    Objects whose table is missing from systables are grouped under a NULL owner.
+    """
+    owners = cat.systables.select("tabid", "owner")
+    return (object_inventory(cat).join(owners, "tabid", "left")
+            .groupBy("owner", "tipo").agg(F.count(F.lit(1)).alias("objects"),
+                                          F.sum("spcused").cast("bigint").alias("total_kib")))

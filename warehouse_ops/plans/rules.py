@@ -204,6 +204,25 @@ def indicator_hierarchy_rollup(rows: DataFrame, rules: DataFrame, indicators: Da
                          "ncodnivel3", "realizations", "total_value")
 
 
+def rule_match_counts(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every distinct valid rule with the number of realization rows it matches at any level.
+
+    A rule matches a row once however many of the row's levels carry its code. Rules
+    that match nothing are dead weight in the rule table. Each row's distinct
+    (indicator, code) pairs are counted first (partial aggregation), then joined to
+    the distinct rules, so no rule or row is multiplied.
+    """
+    pairs = (rows.select("ncodind", F.array_distinct(F.array(*[F.col(c) for c in LEVELS]))
+                         .alias("_codes"))
+             .select("ncodind", F.explode("_codes").alias("ncodnivel"))
+             .where(F.col("ncodind").isNotNull() & F.col("ncodnivel").isNotNull())
+             .groupBy("ncodind", "ncodnivel").agg(F.count(F.lit(1)).alias("matched_rows")))
+    distinct_rules = valid_rules(rules).select("ncodind", "ncodnivel", "flag").distinct()
+    return distinct_rules.join(pairs, ["ncodind", "ncodnivel"], "left").select(
+        "ncodind", "ncodnivel", "flag",
+        F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"))
+
+
 def register_rule_functions(spark: SparkSession, rules: DataFrame, indicators: DataFrame,
                             rules_view: str = "rule_lookup_rules",
                             modes_view: str = "rule_lookup_modes") -> None:

@@ -108,6 +108,10 @@ def run_approx_object_size_quantiles(spark, folder):
     return inventory.approx_object_size_quantiles(_cat(spark, folder))
 
 
+def run_storage_by_owner(spark, folder):
+    return inventory.storage_by_owner(_cat(spark, folder))
+
+
 # --- catalog reports ----------------------------------------------------------------
 
 def run_partition_space_lookup(spark, folder):
@@ -206,6 +210,11 @@ def read_split(spark: SparkSession, clean: str, quarantine: str) -> DataFrame:
         spark.read.parquet(quarantine))
 
 
+def run_rule_match_counts(spark, folder):
+    i = _ind(spark, folder)
+    return rules.rule_match_counts(i.rows, i.rules)
+
+
 def run_indicator_rows_latest(spark, folder):
     return rules.indicator_rows_latest(read_table(spark, folder, "indicator_rows"))
 
