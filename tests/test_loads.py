@@ -13,7 +13,8 @@ from warehouse_ops.sinks.paths import data_files
 from warehouse_ops.sinks.writers import (append_audit_row, compact_files, replace_path, write_new,
                                          write_sized_files)
 from warehouse_ops.sources.files import scan_csv_headerless
-from warehouse_ops.sources.jdbc import JdbcConnection, scan_jdbc_split, scan_jdbc_table
+from warehouse_ops.sources.jdbc import (JdbcConnection, scan_jdbc_split, scan_jdbc_subquery,
+                                        scan_jdbc_table)
 from warehouse_ops.sources.tables import Catalog, read_table
 
 from .conftest import data
@@ -186,3 +187,18 @@ def test_jdbc_split_reads_every_row_once(spark):
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
     assert sorted(map(tuple, split.drop("seq").collect()), key=str) == sorted(
         map(tuple, config_rows(spark).collect()), key=str)
+
+
+def test_jdbc_snapshot_refresh_with_audit(spark, scratch):
+    # in-process Derby database standing in for the configuration source
+    conn = JdbcConnection(url="jdbc:derby:memory:refresh_test;create=true",
+                          driver="org.apache.derby.jdbc.EmbeddedDriver")
+    (config_rows(spark).write.format("jdbc").option("url", conn.url)
+     .option("driver", conn.driver).option("dbtable", "CONFIGURACION_CUBOS").mode("overwrite").save())
+    cols = ", ".join(f'"{c}"' for c in CONFIG_COLUMNS)
+    source = scan_jdbc_subquery(spark, conn, f"SELECT {cols} FROM CONFIGURACION_CUBOS", "cfg")
+    target, log = os.path.join(scratch, "cfg"), os.path.join(scratch, "log")
+    loads.refresh_config_audited(spark, source, target, log_path=log)
+    assert sorted(map(tuple, spark.read.parquet(target).collect()), key=str) == sorted(
+        map(tuple, config_rows(spark).collect()), key=str)
+    assert spark.read.parquet(log).first()["row_count"] == 3

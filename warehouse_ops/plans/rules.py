@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.expressions import any_flag
 from ..operators.relational import (DEFAULT_BROADCAST_ROWS, bounded_broadcast,
                                     latest_versions, mark_copies)
 
@@ -91,8 +92,8 @@ def resolve_indicator_rules(rows: DataFrame, rules: DataFrame, indicators: DataF
     """Label every row ``S`` (included) or ``N`` (excluded); the row count is unchanged."""
     flagged = with_include_mode(with_level_flags(rows, rules, levels, max_broadcast_rows),
                                 indicators, max_broadcast_rows)
-    any_e = sum(F.col(c) for c in exclude_flags(levels)) >= 1
-    any_i = sum(F.col(c) for c in include_flags(levels)) >= 1
+    any_e = any_flag(*[F.col(c) for c in exclude_flags(levels)])
+    any_i = any_flag(*[F.col(c) for c in include_flags(levels)])
     resultado = (F.when(any_e, "N").when(any_i, "S")
                  .when(F.col("v_Operacion_I") == 1, "N").otherwise("S"))
     return flagged.withColumn("Resultado", resultado)
@@ -112,8 +113,8 @@ def indicator_include_mode(rows: DataFrame, indicators: DataFrame) -> DataFrame:
 def indicator_result_summary(rows: DataFrame, rules: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per indicator (NULL its own group): how many rows each outcome labels."""
     res = resolve_indicator_rules(rows, rules, indicators)
-    any_e = sum(F.col(c) for c in exclude_flags()) >= 1
-    any_i = sum(F.col(c) for c in include_flags()) >= 1
+    any_e = any_flag(*[F.col(c) for c in exclude_flags()])
+    any_i = any_flag(*[F.col(c) for c in include_flags()])
     op = F.col("v_Operacion_I") == 1
 
     def count_if(cond):
@@ -130,8 +131,8 @@ def indicator_result_summary(rows: DataFrame, rules: DataFrame, indicators: Data
 def indicator_rule_conflicts(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Distinct realizations matched by an include and an exclude rule, with the levels of each."""
     flagged = indicator_level_flags(rows, rules)
-    any_e = sum(F.col(c) for c in exclude_flags()) >= 1
-    any_i = sum(F.col(c) for c in include_flags()) >= 1
+    any_e = any_flag(*[F.col(c) for c in exclude_flags()])
+    any_i = any_flag(*[F.col(c) for c in include_flags()])
     both = flagged.where(any_i & any_e).distinct()
 
     def levels_set(flags):
