@@ -28,3 +28,14 @@ def presence_flag(column: Column) -> Column:
 def any_flag(*flags: Column) -> Column:
     """True when the 0/1 flags sum to at least one."""
     return reduce(add, flags) >= 1
+
+
+def utc_date(ts: str) -> Column:
+    """The calendar day (UTC) of timestamp column ``ts``, whatever the session time zone."""
+    return F.expr(f"date_from_unix_date(CAST((unix_micros({ts}) - pmod(unix_micros({ts}), "
+                  f"86400000000)) div 86400000000 AS INT))")
+
+
+def utc_midnight(day: Column) -> Column:
+    """The first instant (UTC) of date ``day``, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)

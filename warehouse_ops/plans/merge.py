@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.expressions import utc_date
 from ..operators.relational import latest_versions
 from ..sinks.paths import _fs_path
 from ..session import cut_lineage
@@ -43,10 +44,6 @@ def committed_versions(spark: SparkSession, target_root: str) -> list[str]:
     return sorted(days)
 
 
-def batch_days(rows: DataFrame) -> DataFrame:
-    return rows.select(F.to_date(F.col("loaded_at")).alias("day")).distinct()
-
-
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The target after merging one labelled batch: the latest version per ``row_id``.
 
@@ -72,7 +69,7 @@ def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicator
     """
     done = committed_versions(spark, target_root)
     last = dt.date.fromisoformat(done[-1]) if done else None
-    day = F.to_date(F.col("loaded_at"))
+    day = utc_date("loaded_at")
     pending = rows if last is None else rows.where(day > F.lit(last))
     if until is not None:
         pending = pending.where(day <= F.lit(until))

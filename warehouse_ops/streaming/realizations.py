@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..functions.expressions import utc_midnight
 from ..operators.relational import latest_versions
 from ..plans.rules import resolve_indicator_rules
 from ..sinks.paths import _fs_path
@@ -109,7 +110,7 @@ def upsert_latest(stream: DataFrame, target_root: str, checkpoint: str) -> Strea
 def on_time(lateness_days: int) -> F.Column:
     """True when ``loaded_at`` is before the first instant of the month after ``fecha``'s, plus the lateness."""
     closes = F.date_add(F.add_months(F.trunc("fecha", "month"), 1), lateness_days)
-    return F.col("loaded_at") < F.to_timestamp(closes)
+    return F.col("loaded_at") < utc_midnight(closes)
 
 
 def monthly_totals(stream: DataFrame, totals_root: str, late_root: str, checkpoint: str,
