@@ -18,10 +18,10 @@ name (systabnames) and statistics (systabinfo, every row); its storage space com
 from partition_spaces, NULL when absent. Sizes are pages x page size in KiB, 64-bit.
 
 Plan shape: the four kinds of driving row are reduced to one narrow frame
-``(tabid, partnum, tipo, indexname, idxname)``, joined once to names, statistics and
-spaces on ``partnum`` (one shuffle each side; the joins share the partitioning), then
-once to the large-object table ids on ``tabid``; the final ``distinct`` is satisfied
-by that partitioning, so it adds no exchange.
+``(tabid, partnum, tipo, conblob, indexname, idxname)`` (large-object flags joined to
+the table and fragment rows only), then joined once to names, statistics and spaces
+on ``partnum``; those joins share one partitioning, and the final ``distinct`` is
+satisfied by it, so it adds no exchange.
 """
 
 from __future__ import annotations
@@ -72,30 +72,45 @@ def space_per_partition(partition_spaces: DataFrame) -> DataFrame:
 
 
 def _driving_rows(cat: Catalog) -> DataFrame:
-    """The four kinds of driving row as one frame (tabid, partnum, tipo, indexname, idxname)."""
+    """The four kinds of driving row as one frame (tabid, partnum, tipo, conblob, indexname, idxname).
+
+    Only table and fragment rows need the large-object flag, so it is joined to those
+    two branches alone: the fragment branch is already partitioned by ``tabid`` from
+    its semi join, and the joined inventory is never re-shuffled by ``tabid``.
+    """
     tables = cat.systables
     user = F.col("tabid") >= FIRST_USER_TABID
+    lob = lob_table_ids(cat.syscolumns).withColumn("_lob", F.lit(True))
 
-    plain_tables = tables.where(user & (F.col("tabtype") == "T") & (F.col("partnum") != 0)).select(
-        "tabid", "partnum", F.lit("T").alias("tipo"),
-        _null_name().alias("indexname"), _null_name().alias("idxname"))
+    def with_lob_flag(df: DataFrame) -> DataFrame:
+        flagged = df.join(lob, "tabid", "left")
+        return flagged.select(
+            "tabid", "partnum", "tipo",
+            F.when(F.col("_lob").isNotNull(), "S").otherwise("N").alias("conblob"),
+            _null_name().alias("indexname"), _null_name().alias("idxname"))
 
-    table_fragments = (cat.sysfragments.where(F.col("fragtype") == "T")
-                       .join(tables.select("tabid"), "tabid", "left_semi")
-                       .select("tabid", F.col("partn").alias("partnum"), F.lit("TF").alias("tipo"),
-                               _null_name().alias("indexname"), _null_name().alias("idxname")))
+    plain_tables = with_lob_flag(tables.where(
+        user & (F.col("tabtype") == "T") & (F.col("partnum") != 0)).select(
+        "tabid", "partnum", F.lit("T").alias("tipo")))
+
+    table_fragments = with_lob_flag(cat.sysfragments.where(F.col("fragtype") == "T")
+                                    .join(tables.select("tabid"), "tabid", "left_semi")
+                                    .select("tabid", F.col("partn").alias("partnum"),
+                                            F.lit("TF").alias("tipo")))
 
     # A NULL strategy is neither single-partition nor fragmented, so it is dropped.
     index_partitions = (cat.sysfragments
                         .where(user & (F.col("fragtype") == "I") & F.col("strategy").isNotNull())
                         .select("tabid", F.col("partn").alias("partnum"),
                                 F.when(F.col("strategy") == "I", "I").otherwise("IF").alias("tipo"),
-                                "indexname", _null_name().alias("idxname")))
+                                F.lit("N").alias("conblob"), "indexname",
+                                _null_name().alias("idxname")))
 
     indexes = cat.sysindices.where(user).select("tabid", "idxname")
     attached = anti_join_not_in(indexes, cat.sysfragments, "tabid", "idxname", "indexname")
     attached_indexes = attached.join(tables.select("tabid", "partnum"), "tabid").select(
-        "tabid", "partnum", F.lit("IA").alias("tipo"), _null_name().alias("indexname"), "idxname")
+        "tabid", "partnum", F.lit("IA").alias("tipo"), F.lit("N").alias("conblob"),
+        _null_name().alias("indexname"), "idxname")
 
     return (plain_tables.unionByName(table_fragments).unionByName(index_partitions)
             .unionByName(attached_indexes))
@@ -108,19 +123,18 @@ def object_inventory(cat: Catalog) -> DataFrame:
     stats = cat.systabinfo.select(F.col("ti_partnum").alias("partnum"), "ti_npdata",
                                   "ti_npused", "ti_pagesize", "ti_nextns")
     spaces = space_per_partition(cat.partition_spaces)
-    lob = lob_table_ids(cat.syscolumns).withColumn("_lob", F.lit(True))
 
     tipo = F.col("tipo")
     located = (driving.join(names, "partnum").join(stats, "partnum")
                .join(spaces, "partnum", "left")
                # detached index partitions count only under their index's exact name
                .where(~tipo.isin("I", "IF") | (F.col("_pname") == F.col("indexname"))))
-    flagged = located.join(lob, "tabid", "left")
 
     spcused = F.when(tipo.isin("T", "TF"), size_kib("ti_npdata", "ti_pagesize")).when(
         tipo.isin("I", "IF"), size_kib("ti_npused", "ti_pagesize")).otherwise(
         size_kib("ti_npused - ti_npdata", "ti_pagesize"))
-    return flagged.select(
+    # the distinct is clustered by partnum, which the joins above already provide
+    return located.select(
         F.when(tipo == "IA", F.col("idxname")).otherwise(F.col("_pname")).alias("tabname"),
         F.col("tabid").cast("bigint"),
         "dbspace",
@@ -129,7 +143,7 @@ def object_inventory(cat: Catalog) -> DataFrame:
         "tipo",
         spcused.alias("spcused"),
         F.col("ti_nextns").cast("int").alias("extents"),
-        F.when(tipo.isin("T", "TF") & F.col("_lob").isNotNull(), "S").otherwise("N").alias("conblob"),
+        "conblob",
     ).distinct()
 
 
