@@ -87,13 +87,17 @@ def test_merge_resumes_after_a_stop_and_replays_idempotently(spark, scratch):
     first_day = ind.rows.agg(F.min(F.to_date("loaded_at"))).first()[0]
     # stop after the first 200 days, then resume from the newest committed version
     merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root, days_per_commit=60,
-                     until=first_day + dt.timedelta(days=200))
-    done = merge.committed_versions(spark, root)
-    assert done and dt.date.fromisoformat(done[-1]) <= first_day + dt.timedelta(days=200)
-    final = merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root, days_per_commit=90)
+                     until=first_day + dt.timedelta(days=200), compact_at_end=False)
+    done = merge.committed_through(spark, root)
+    assert done is not None and done <= first_day + dt.timedelta(days=200)
+    partial = merge.merged_target(spark, root)
+    want_partial = rules.resolve_indicator_rules(
+        latest_versions(ind.rows.where(F.to_date("loaded_at") <= F.lit(done)), "row_id",
+                        "loaded_at"), ind.rules, ind.indicators)
+    assert Counter(spark_rows(partial)) == Counter(spark_rows(want_partial))
+    got = merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root, days_per_commit=90)
     want = rules.resolve_indicator_rules(latest_versions(ind.rows, "row_id", "loaded_at"),
                                          ind.rules, ind.indicators)
-    got = spark.read.parquet(final)
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
     replayed = merge.merge_batch(got, rules.resolve_indicator_rules(ind.rows, ind.rules,
                                                                     ind.indicators))

@@ -5,13 +5,17 @@ row of its ``row_id`` when its ``loaded_at`` is later, and a new ``row_id`` is
 inserted; within a batch only the latest version of each ``row_id`` counts. Stored
 rows carry the rule-resolution labels.
 
-Storage: each commit writes a complete new version of the target to its own folder
-``through=<last merged day>`` (copy-on-write, the old version is read, never
-overwritten), and the folder's ``_SUCCESS`` marker is the commit. Resuming finds the
-newest committed version and merges from the first later day. Replaying a batch
-cannot change the target, because an equal ``loaded_at`` never replaces a row.
-Several consecutive days can be merged in one commit (a backfill); because a later
-day always has later arrival times, this equals merging them one by one in order.
+Storage is merge-on-read, so a commit costs the size of its batch, not of the target:
+
+* ``delta/through=<day>/`` holds one commit: the latest labelled version per key of
+  the days it merged. Its ``_SUCCESS`` marker is the commit.
+* ``base/through=<day>/`` holds a compacted snapshot of everything merged through
+  ``<day>``; deltas up to that day are then ignored.
+
+The current target is the latest version per key over the newest base and the later
+deltas. Resuming finds the newest committed day and merges from the next one.
+Replaying a batch cannot change the target, because an equal ``loaded_at`` never
+replaces a row (equal versions are identical, labels included).
 """
 
 from __future__ import annotations
@@ -23,52 +27,79 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import utc_date
 from ..operators.relational import latest_versions
-from ..sinks.paths import _fs_path
 from ..session import cut_lineage
+from ..sinks.paths import _fs_path
 from .rules import resolve_indicator_rules
 
-VERSION_PREFIX = "through="
+PREFIX = "through="
 
 
-def committed_versions(spark: SparkSession, target_root: str) -> list[str]:
-    """Days merged through by each committed version, ascending."""
-    fs, root = _fs_path(spark, target_root)
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    """Days (ISO text) of the committed ``through=<day>`` folders under ``folder``, ascending."""
+    fs, root = _fs_path(spark, folder)
     if not fs.exists(root):
         return []
     days = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                days.append(name[len(VERSION_PREFIX):])
+        if status.isDirectory() and name.startswith(PREFIX) and fs.exists(
+                status.getPath().suffix("/_SUCCESS")):
+            days.append(name[len(PREFIX):])
     return sorted(days)
 
 
+def committed_through(spark: SparkSession, target_root: str) -> dt.date | None:
+    """The last day merged into the target, if any."""
+    days = _committed(spark, f"{target_root}/base") + _committed(spark, f"{target_root}/delta")
+    return dt.date.fromisoformat(max(days)) if days else None
+
+
+def merged_target(spark: SparkSession, target_root: str) -> DataFrame:
+    """The current target: latest version per ``row_id`` over the newest base and later deltas."""
+    bases = _committed(spark, f"{target_root}/base")
+    paths = [f"{target_root}/base/{PREFIX}{bases[-1]}"] if bases else []
+    paths += [f"{target_root}/delta/{PREFIX}{d}" for d in _committed(spark, f"{target_root}/delta")
+              if not bases or d > bases[-1]]
+    if not paths:
+        raise ValueError(f"nothing merged into {target_root} yet")
+    if len(paths) == 1 and bases:
+        return spark.read.parquet(paths[0])
+    return latest_versions(spark.read.parquet(*paths), "row_id", "loaded_at")
+
+
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     """The target after merging one labelled batch: the latest version per ``row_id``.
 
     Taking the latest version is associative, so reducing the union of stored and
     arriving rows once equals deduplicating the batch first and then replacing older
     stored rows: one aggregation with map-side partial reduction and one shuffle on
-    ``row_id``. Equal ``(row_id, loaded_at)`` rows are identical, labels included, so
-    a replayed batch leaves the target as it was.
+    ``row_id``.
     """
     rows = batch if target is None else target.unionByName(batch)
     return latest_versions(rows, "row_id", "loaded_at")
 
 
+def compact(spark: SparkSession, target_root: str) -> str:
+    """Write the current target as a new base snapshot; returns its path."""
+    through = committed_through(spark, target_root)
+    path = f"{target_root}/base/{PREFIX}{through.isoformat()}"
+    if through.isoformat() not in _committed(spark, f"{target_root}/base"):
+        merged_target(spark, target_root).write.mode("overwrite").parquet(path)
+    return path
+
+
 def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicators: DataFrame,
-               target_root: str, days_per_commit: int = 1,
-               until: dt.date | None = None) -> str:
-    """Merge every unmerged day of ``rows`` into the target, ascending; returns the newest version path.
+               target_root: str, days_per_commit: int = 1, until: dt.date | None = None,
+               compact_at_end: bool = True) -> DataFrame:
+    """Merge every unmerged day of ``rows`` into the target, ascending; returns the target.
 
     Labels depend only on a row and the static rules, so the pending rows are labelled
-    once and materialized; each commit then merges ``days_per_commit`` consecutive
-    days (one day by default) into the previous version. After a stop the next call
-    resumes at the first day after the newest committed version.
+    once and materialized. Each commit then writes the latest version per key of
+    ``days_per_commit`` consecutive days (one by default) as a delta. After a stop the
+    next call resumes at the first day after the last commit. With
+    ``compact_at_end`` the run ends by folding the deltas into a new base.
     """
-    done = committed_versions(spark, target_root)
-    last = dt.date.fromisoformat(done[-1]) if done else None
+    last = committed_through(spark, target_root)
     day = utc_date("loaded_at")
     pending = rows if last is None else rows.where(day > F.lit(last))
     if until is not None:
@@ -77,14 +108,11 @@ def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicator
                            .withColumn("_day", day), "merge_batches")
     # one row per calendar day, so the list of days is small
     days = sorted(r["_day"] for r in labelled.select("_day").distinct().collect())
-    current = f"{target_root}/{VERSION_PREFIX}{last.isoformat()}" if last else None
     for i in range(0, len(days), days_per_commit):
         group = days[i:i + days_per_commit]
         batch = labelled.where(F.col("_day").between(F.lit(group[0]), F.lit(group[-1]))).drop("_day")
-        target = spark.read.parquet(current) if current else None
-        nxt = f"{target_root}/{VERSION_PREFIX}{group[-1].isoformat()}"
-        merge_batch(target, batch).write.mode("overwrite").parquet(nxt)
-        current = nxt
-    if current is None:
-        raise ValueError("no rows to merge and no committed version")
-    return current
+        merge_batch(None, batch).write.mode("overwrite").parquet(
+            f"{target_root}/delta/{PREFIX}{group[-1].isoformat()}")
+    if compact_at_end and committed_through(spark, target_root) is not None:
+        return spark.read.parquet(compact(spark, target_root))
+    return merged_target(spark, target_root)

@@ -238,8 +238,8 @@ def run_indicator_merge_upsert(spark, folder):
     """Merge the realizations day by day into a fresh target and return the final version."""
     i = _ind(spark, folder)
     root = new_work_folder(spark, "merge_target")
-    return spark.read.parquet(merge.merge_days(spark, i.rows, i.rules, i.indicators, root,
-                                               days_per_commit=BACKFILL_DAYS_PER_COMMIT))
+    return merge.merge_days(spark, i.rows, i.rules, i.indicators, root,
+                            days_per_commit=BACKFILL_DAYS_PER_COMMIT)
 
 
 # --- realization analytics ----------------------------------------------------------
