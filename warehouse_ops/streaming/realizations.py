@@ -93,20 +93,25 @@ def _previous(spark: SparkSession, root: str, batch_id: int):
 def upsert_latest(stream: DataFrame, target_root: str, checkpoint: str) -> StreamingQuery:
     """Keep the current version of every ``row_id`` (greatest ``loaded_at``) up to date.
 
-    Each micro-batch is merged into the previous version with one shuffle on
-    ``row_id``; rows older than the stored version are ignored.
+    Merge-on-read: each micro-batch writes the latest version per key of its own rows
+    to a folder named after the batch id, so a batch costs its own size and a replay
+    rewrites the same folder. ``current_latest`` reads the table: the latest version
+    per key over all committed batches, so older arrivals never win.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _previous(spark, target_root, batch_id)
-        rows = batch if prev is None else prev.unionByName(batch)
-        latest_versions(rows, "row_id", "loaded_at").write.mode("overwrite").parquet(
+        latest_versions(batch, "row_id", "loaded_at").write.mode("overwrite").parquet(
             _batch_folder(target_root, batch_id))
 
     return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
 
 
+def current_latest(spark: SparkSession, target_root: str) -> DataFrame:
+    """The upserted table: the latest version per ``row_id`` over all committed batches."""
+    folders = [_batch_folder(target_root, i) for i in _committed_batches(spark, target_root)]
+    return latest_versions(spark.read.parquet(*folders), "row_id", "loaded_at")
+
+
 def on_time(lateness_days: int) -> F.Column:
     """True when ``loaded_at`` is before the first instant of the month after ``fecha``'s, plus the lateness."""
     closes = F.date_add(F.add_months(F.trunc("fecha", "month"), 1), lateness_days)
