@@ -88,8 +88,9 @@ def test_resolution_plan_has_no_python_or_cartesian_product(spark):
 
 
 def test_large_rule_tables_are_joined_by_shuffle(spark):
-    ind = Indicators.from_folder(spark, data("sf0.001"))
-    shuffled = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators, max_broadcast_rows=10)
+    ind = Indicators.from_folder(spark, data("odd"))
     broadcast = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators)
+    shuffled = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators, max_broadcast_rows=10)
     assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(
         map(tuple, broadcast.collect()), key=str)
+    assert "EvalPython" not in plan_text(shuffled)

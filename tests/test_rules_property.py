@@ -38,7 +38,11 @@ def brute_force(rows, rules, indicators):
 @given(st.lists(row, min_size=0, max_size=25), st.lists(rule, max_size=25),
        st.lists(indicator, max_size=3, unique_by=lambda t: t[0]))
 def test_resolution_matches_brute_force(spark, rows, rules, indicators):
-    got = R.resolve_indicator_rules(spark.createDataFrame(rows, ROWS),
-                                    spark.createDataFrame(rules, RULES),
-                                    spark.createDataFrame(indicators, INDICATORS))
-    assert Counter(tuple(r) for r in got.collect()) == brute_force(rows, rules, indicators)
+    want = brute_force(rows, rules, indicators)
+    # the default bound broadcasts the rules; a zero bound joins them with shuffles
+    for bound in (R.DEFAULT_BROADCAST_ROWS, 0):
+        got = R.resolve_indicator_rules(spark.createDataFrame(rows, ROWS),
+                                        spark.createDataFrame(rules, RULES),
+                                        spark.createDataFrame(indicators, INDICATORS),
+                                        max_broadcast_rows=bound)
+        assert Counter(tuple(r) for r in got.collect()) == want

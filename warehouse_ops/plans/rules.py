@@ -60,11 +60,8 @@ def include_mode_ids(indicators: DataFrame) -> DataFrame:
     return indicators.where(F.col("tipo_operacion") == INCLUDE).select("ncodind").distinct()
 
 
-def with_level_flags(rows: DataFrame, rules: DataFrame, levels=LEVELS,
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``rows`` plus ``v_NivK_I`` and ``v_NivK_E`` (0/1) for every level column; rows are kept once each."""
-    bits = bounded_broadcast(rule_bits(rules), max_broadcast_rows)
-    base_cols = list(rows.columns)
+def _join_level_flags(rows: DataFrame, bits: DataFrame, levels) -> DataFrame:
+    """One left join of ``bits`` per level column; ``rows`` keep one output row each."""
     out = rows
     for k, level in enumerate(levels, 1):
         r = bits.alias(f"_r{k}")
@@ -73,7 +70,22 @@ def with_level_flags(rows: DataFrame, rules: DataFrame, levels=LEVELS,
         out = joined.select(*[out[c] for c in out.columns],
                             F.coalesce(F.col(f"_r{k}.inc"), F.lit(0)).alias(f"v_Niv{k}_I"),
                             F.coalesce(F.col(f"_r{k}.exc"), F.lit(0)).alias(f"v_Niv{k}_E"))
-    return out.select(*base_cols, *include_flags(levels), *exclude_flags(levels))
+    return out
+
+
+def with_level_flags(rows: DataFrame, rules: DataFrame, levels=LEVELS,
+                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``rows`` plus ``v_NivK_I`` and ``v_NivK_E`` (0/1) for every level column; rows are kept once each.
+
+    A reduced rule table under the broadcast bound is broadcast to the per-level joins
+    (one broadcast, reused by all five) and the rows are never shuffled. A larger one
+    is joined level by level with shuffles; adaptive execution splits the partitions
+    of hot (indicator, code) keys. Distinct hierarchy paths are not used as an
+    intermediate because lowest-level codes make them nearly as many as rows.
+    """
+    bits = bounded_broadcast(rule_bits(rules), max_broadcast_rows)
+    flagged = _join_level_flags(rows, bits, levels)
+    return flagged.select(*rows.columns, *include_flags(levels), *exclude_flags(levels))
 
 
 def with_include_mode(rows: DataFrame, indicators: DataFrame,
