@@ -236,6 +236,21 @@ def rule_match_counts(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"))
 
 
+def rule_table_conflicts(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Codes that an indicator both includes and excludes, with the realization rows they touch.
+
+    Exclusion wins on every such row, so the include rule is dead for those rows;
+    ``affected_rows`` counts rows carrying the code at any level (each row once).
+    """
+    both = rule_bits(rules).where((F.col("inc") == 1) & (F.col("exc") == 1)).select(
+        "ncodind", "ncodnivel")
+    counts = rule_match_counts(rows, rules.where(F.col("flag") == INCLUDE)).select(
+        "ncodind", "ncodnivel", F.col("matched_rows").alias("affected_rows"))
+    return both.join(counts, ["ncodind", "ncodnivel"], "left").select(
+        "ncodind", "ncodnivel",
+        F.coalesce(F.col("affected_rows"), F.lit(0)).cast("bigint").alias("affected_rows"))
+
+
 def register_rule_functions(spark: SparkSession, rules: DataFrame, indicators: DataFrame,
                             rules_view: str = "rule_lookup_rules",
                             modes_view: str = "rule_lookup_modes") -> None:

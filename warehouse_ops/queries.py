@@ -215,6 +215,11 @@ def run_rule_match_counts(spark, folder):
     return rules.rule_match_counts(i.rows, i.rules)
 
 
+def run_rule_table_conflicts(spark, folder):
+    i = _ind(spark, folder)
+    return rules.rule_table_conflicts(i.rows, i.rules)
+
+
 def run_indicator_rows_latest(spark, folder):
     return rules.indicator_rows_latest(read_table(spark, folder, "indicator_rows"))
 
