@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import utc_date
 from ..operators.relational import latest_versions
 from ..session import cut_lineage
-from ..sinks.paths import _fs_path
+from ..sinks.paths import fs_path
 from .rules import resolve_indicator_rules
 
 PREFIX = "through="
@@ -36,7 +36,7 @@ PREFIX = "through="
 
 def _committed(spark: SparkSession, folder: str) -> list[str]:
     """Days (ISO text) of the committed ``through=<day>`` folders under ``folder``, ascending."""
-    fs, root = _fs_path(spark, folder)
+    fs, root = fs_path(spark, folder)
     if not fs.exists(root):
         return []
     days = []

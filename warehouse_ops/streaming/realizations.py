@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ..functions.expressions import utc_midnight
 from ..operators.relational import latest_versions
 from ..plans.rules import resolve_indicator_rules
-from ..sinks.paths import _fs_path
+from ..sinks.paths import fs_path
 
 BATCH_PREFIX = "batch="
 # Arrival-time watermark for deduplication state: copies of a row share loaded_at,
@@ -63,7 +63,7 @@ def resolve_stream(stream: DataFrame, rules: DataFrame, indicators: DataFrame, s
 
 
 def _committed_batches(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs_path(spark, root)
+    fs, p = fs_path(spark, root)
     if not fs.exists(p):
         return []
     ids = []
