@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit warehouse_ops/__main__.py <job> <tables_folder> <output_path> [--format parquet]
+    spark-submit --py-files warehouse_ops.zip warehouse_ops/__main__.py <job> <tables_folder> <output_path>
     python -m warehouse_ops object_inventory /data/catalog_extract /data/inventory
 
 ``<job>`` is any ``run_<job>`` function of ``warehouse_ops.queries``; ``<tables_folder>``
@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import argparse
 
-from . import queries
-from .session import build_session
-from .sinks.writers import replace_path
+from warehouse_ops import queries
+from warehouse_ops.session import build_session
+from warehouse_ops.sinks.writers import replace_path
 
 
 def jobs() -> list[str]:
