@@ -202,3 +202,12 @@ def test_jdbc_snapshot_refresh_with_audit(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(target).collect()), key=str) == sorted(
         map(tuple, config_rows(spark).collect()), key=str)
     assert spark.read.parquet(log).first()["row_count"] == 3
+
+
+def test_command_line_job_writes_its_result(spark, scratch):
+    from warehouse_ops.__main__ import jobs, main
+    assert "object_inventory" in jobs() and "resolve_indicator_rules" in jobs()
+    out = os.path.join(scratch, "forced")
+    main(["forced_reports", data("sf0.001"), out])
+    src = read_table(spark, data("sf0.001"), "report_config")
+    assert spark.read.parquet(out).count() == src.where(F.col("forzarexe") == "Yes").count()

@@ -63,8 +63,9 @@ def test_streamed_labels_equal_batch_labels(spark, scratch):
 def test_streamed_upserts_keep_the_latest_version(spark, scratch):
     rows = Indicators.from_folder(spark, data("odd")).rows
     target, ckpt = os.path.join(scratch, "target"), os.path.join(scratch, "ckpt")
-    run_in_two_parts(spark, scratch, rows, lambda s: S.upsert_latest(s, target, ckpt))
+    run_in_two_parts(spark, scratch, rows, lambda s: S.upsert_latest(s, target, ckpt, compact_every=2))
     got = S.current_latest(spark, target)
+    assert os.path.isdir(os.path.join(target, "base"))
     assert Counter(spark_rows(got)) == Counter(spark_rows(latest_versions(rows, "row_id", "loaded_at")))
 
 

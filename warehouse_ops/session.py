@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "warehouse_ops",
                # adaptive execution converts a join once a side's shuffle output is small
                .config("spark.sql.autoBroadcastJoinThreshold", "-1")
                .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
+               # post-shuffle partitions are coalesced towards this size
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256MB")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:

@@ -90,28 +90,43 @@ def _previous(spark: SparkSession, root: str, batch_id: int):
     return spark.read.parquet(_batch_folder(root, earlier[-1])) if earlier else None
 
 
-def upsert_latest(stream: DataFrame, target_root: str, checkpoint: str) -> StreamingQuery:
+def upsert_latest(stream: DataFrame, target_root: str, checkpoint: str,
+                  compact_every: int = 50) -> StreamingQuery:
     """Keep the current version of every ``row_id`` (greatest ``loaded_at``) up to date.
 
     Merge-on-read: each micro-batch writes the latest version per key of its own rows
-    to a folder named after the batch id, so a batch costs its own size and a replay
-    rewrites the same folder. ``current_latest`` reads the table: the latest version
-    per key over all committed batches, so older arrivals never win.
+    to ``<target_root>/<batch id>``, so a batch costs its own size and a replay
+    rewrites the same folder. Every ``compact_every`` batches the batch also writes a
+    base snapshot (the table as of that batch) to ``<target_root>/base/<batch id>``,
+    so reads never reduce over more than ``compact_every`` folders. ``current_latest``
+    reads the table; older arrivals never win.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         latest_versions(batch, "row_id", "loaded_at").write.mode("overwrite").parquet(
             _batch_folder(target_root, batch_id))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            _table_as_of(spark, target_root, batch_id).write.mode("overwrite").parquet(
+                _batch_folder(f"{target_root}/base", batch_id))
 
     return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
 
 
-def current_latest(spark: SparkSession, target_root: str) -> DataFrame:
-    """The upserted table: the latest version per ``row_id`` over all committed batches."""
-    folders = [_batch_folder(target_root, i) for i in _committed_batches(spark, target_root)]
+def _table_as_of(spark: SparkSession, target_root: str, batch_id: int) -> DataFrame:
+    bases = [i for i in _committed_batches(spark, f"{target_root}/base") if i < batch_id]
+    folders = [_batch_folder(f"{target_root}/base", bases[-1])] if bases else []
+    folders += [_batch_folder(target_root, i) for i in _committed_batches(spark, target_root)
+                if (not bases or i > bases[-1]) and i <= batch_id]
     return latest_versions(spark.read.parquet(*folders), "row_id", "loaded_at")
 
 
+def current_latest(spark: SparkSession, target_root: str) -> DataFrame:
+    """The upserted table: the latest version per ``row_id`` over the newest base and later batches."""
+    batches = _committed_batches(spark, target_root)
+    return _table_as_of(spark, target_root, batches[-1] if batches else 0)
+
+
 def on_time(lateness_days: int) -> F.Column:
     """True when ``loaded_at`` is before the first instant of the month after ``fecha``'s, plus the lateness."""
     closes = F.date_add(F.add_months(F.trunc("fecha", "month"), 1), lateness_days)
