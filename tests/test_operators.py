@@ -157,3 +157,28 @@ def test_approx_value_quantiles_within_one_percent_of_rank(spark):
             rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(x - rank) for x in ranks) <= tol
+
+
+def test_object_size_quantiles_within_one_percent_of_rank(spark):
+    import math
+    from warehouse_ops.plans import inventory as inv
+    from warehouse_ops.sources.tables import Catalog
+    cat = Catalog.from_folder(spark, data("sf0.01"))
+    sizes = {}
+    for r in inv.object_inventory(cat).select("tipo", "spcused").collect():
+        sizes.setdefault(r[0], [])
+        if r[1] is not None:
+            sizes[r[0]].append(r[1])
+    got = {r["tipo"]: r for r in inv.approx_object_size_quantiles(cat).collect()}
+    assert got.keys() == sizes.keys()
+    for tipo, vals in sizes.items():
+        vals.sort()
+        n = len(vals)
+        assert got[tipo]["objects"] == n
+        for q, col in ((0.5, "p50_kib"), (0.9, "p90_kib"), (0.99, "p99_kib")):
+            value = got[tipo][col]
+            if n == 0:
+                assert value is None
+                continue
+            ranks = [i + 1 for i, v in enumerate(vals) if v == value]
+            assert ranks and min(abs(x - math.ceil(q * n)) for x in ranks) <= math.ceil(0.01 * n)
