@@ -49,10 +49,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     size = current.count()
     while True:
         nxt = cut_lineage(_small_star(_large_star(current)), "components")
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty():
+        # converged when the new edge set has the old size and every new edge is old
+        check = (nxt.join(current.withColumn("_old", F.lit(1)), ["a", "b"], "left")
+                 .agg(F.count(F.lit(1)).alias("n"), F.count("_old").alias("kept")).first())
+        if check["n"] == size and check["kept"] == size:
             break
-        current, size = nxt, nxt_size
+        current, size = nxt, check["n"]
     # In the final stars every non-centre node has exactly one edge, to its centre.
     centre = _both_ways(current).groupBy("x").agg(F.min("y").alias("_c"))
     return (nodes.select("node").distinct().join(centre, nodes["node"] == centre["x"], "left")
