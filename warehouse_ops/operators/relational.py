@@ -48,18 +48,21 @@ def anti_join_not_in(left: DataFrame, right: DataFrame, key: str,
     return left.join(names, cond, "left_anti")
 
 
-def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version``.
+def latest_versions(df: DataFrame, key, version: str) -> DataFrame:
+    """One row per ``key`` (a column name or a list of them): the row with the greatest ``version``.
 
     Rows sharing key and version must be identical. The newest version per key is a
     fixed-width hash aggregation (partial on the map side, so a key holding a large
     share of rows costs no more than any other); the rows are joined back to it and
     exact copies collapse in a ``distinct`` that reuses the join's partitioning.
     """
-    newest = df.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_newest"))
-    joined = df.join(newest, F.col(key).eqNullSafe(F.col("_key"))
-                     & F.col(version).eqNullSafe(F.col("_newest")))
-    return joined.select(*df.columns).distinct()
+    keys = [key] if isinstance(key, str) else list(key)
+    newest = df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
+        F.max(version).alias("_newest"))
+    cond = F.col(version).eqNullSafe(F.col("_newest"))
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    return df.join(newest, cond).select(*df.columns).distinct()
 
 
 def mark_copies(df: DataFrame, status_col: str, first: str, rest: str,

@@ -7,8 +7,9 @@ rows carry the rule-resolution labels.
 
 Storage is merge-on-read, so a commit costs the size of its batch, not of the target:
 
-* ``delta/through=<day>/`` holds one commit: the latest labelled version per key of
-  the days it merged. Its ``_SUCCESS`` marker is the commit.
+* ``delta/through=<day>/`` holds one commit of one or more days: each day's latest
+  labelled version per key, tagged with its ``batch_day``. Its ``_SUCCESS`` marker is
+  the commit.
 * ``base/through=<day>/`` holds a compacted snapshot of everything merged through
   ``<day>``; deltas up to that day are then ignored.
 
@@ -62,9 +63,14 @@ def merged_target(spark: SparkSession, target_root: str) -> DataFrame:
               if not bases or d > bases[-1]]
     if not paths:
         raise ValueError(f"nothing merged into {target_root} yet")
-    if len(paths) == 1 and bases:
-        return spark.read.parquet(paths[0])
-    return latest_versions(spark.read.parquet(*paths), "row_id", "loaded_at")
+    base = spark.read.parquet(paths[0]) if bases else None
+    deltas = paths[1:] if bases else paths
+    if not deltas:
+        return base
+    rows = spark.read.parquet(*deltas).drop("batch_day")
+    if base is not None:
+        rows = base.unionByName(rows)
+    return latest_versions(rows, "row_id", "loaded_at")
 
 
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -94,10 +100,11 @@ def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicator
     """Merge every unmerged day of ``rows`` into the target, ascending; returns the target.
 
     Labels depend only on a row and the static rules, so the pending rows are labelled
-    once and materialized. Each commit then writes the latest version per key of
-    ``days_per_commit`` consecutive days (one by default) as a delta. After a stop the
-    next call resumes at the first day after the last commit. With
-    ``compact_at_end`` the run ends by folding the deltas into a new base.
+    once and materialized. Each day is its own batch, reduced to its latest version
+    per key; a commit writes ``days_per_commit`` consecutive days (one by default) in
+    one job. After a stop the next call resumes at the first
+    day after the last commit. With ``compact_at_end`` the run ends by folding the
+    deltas into a new base.
     """
     last = committed_through(spark, target_root)
     day = utc_date("loaded_at")
@@ -110,9 +117,10 @@ def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicator
     days = sorted(r["_day"] for r in labelled.select("_day").distinct().collect())
     for i in range(0, len(days), days_per_commit):
         group = days[i:i + days_per_commit]
-        batch = labelled.where(F.col("_day").between(F.lit(group[0]), F.lit(group[-1]))).drop("_day")
-        merge_batch(None, batch).write.mode("overwrite").parquet(
-            f"{target_root}/delta/{PREFIX}{group[-1].isoformat()}")
+        batches = (labelled.where(F.col("_day").between(F.lit(group[0]), F.lit(group[-1])))
+                   .withColumnRenamed("_day", "batch_day"))
+        latest_versions(batches, ["row_id", "batch_day"], "loaded_at").write.mode(
+            "overwrite").parquet(f"{target_root}/delta/{PREFIX}{group[-1].isoformat()}")
     if compact_at_end and committed_through(spark, target_root) is not None:
         return spark.read.parquet(compact(spark, target_root))
     return merged_target(spark, target_root)
