@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.relational import count_rows
+
 
 def run_history_drift(run_log: DataFrame) -> DataFrame:
     """Per dataset (exact spelling): runs, the latest load, its row count and the change from the load before.
@@ -33,7 +35,6 @@ def run_history_drift(run_log: DataFrame) -> DataFrame:
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count (repeats counted, empty gives 0)."""
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count")
+    counts = [count_rows(df).select(F.lit(name).alias("table_name"), "row_count")
               for name, df in tables.items()]
     return reduce(DataFrame.unionByName, counts)
