@@ -106,15 +106,18 @@ def upsert_latest(stream: DataFrame, target_root: str, checkpoint: str,
         latest_versions(batch, "row_id", "loaded_at").write.mode("overwrite").parquet(
             _batch_folder(target_root, batch_id))
         if compact_every and (batch_id + 1) % compact_every == 0:
-            _table_as_of(spark, target_root, batch_id).write.mode("overwrite").parquet(
-                _batch_folder(f"{target_root}/base", batch_id))
+            # the snapshot as of this batch, built from the base before it
+            _table_as_of(spark, target_root, batch_id, batch_id - 1).write.mode(
+                "overwrite").parquet(_batch_folder(f"{target_root}/base", batch_id))
 
     return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
 
 
-def _table_as_of(spark: SparkSession, target_root: str, batch_id: int) -> DataFrame:
-    bases = [i for i in _committed_batches(spark, f"{target_root}/base") if i < batch_id]
+def _table_as_of(spark: SparkSession, target_root: str, batch_id: int,
+                 newest_base: int) -> DataFrame:
+    """Latest version per key as of ``batch_id``, from the newest base up to ``newest_base``."""
+    bases = [i for i in _committed_batches(spark, f"{target_root}/base") if i <= newest_base]
     folders = [_batch_folder(f"{target_root}/base", bases[-1])] if bases else []
     folders += [_batch_folder(target_root, i) for i in _committed_batches(spark, target_root)
                 if (not bases or i > bases[-1]) and i <= batch_id]
@@ -124,7 +127,9 @@ def _table_as_of(spark: SparkSession, target_root: str, batch_id: int) -> DataFr
 def current_latest(spark: SparkSession, target_root: str) -> DataFrame:
     """The upserted table: the latest version per ``row_id`` over the newest base and later batches."""
     batches = _committed_batches(spark, target_root)
-    return _table_as_of(spark, target_root, batches[-1] if batches else 0)
+    if not batches:
+        raise ValueError(f"no micro-batch committed under {target_root} yet")
+    return _table_as_of(spark, target_root, batches[-1], batches[-1])
 
 
 def on_time(lateness_days: int) -> F.Column:
