@@ -30,12 +30,23 @@ def replace_path(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, sources=()
     before anything is written. The row count is observed during the write, so the
     source is read once.
     """
+    return int(replace_path_observed(df, path, fmt, sources)["rows"])
+
+
+def replace_path_observed(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, sources=(),
+                          metrics: dict | None = None) -> dict:
+    """``replace_path`` that also observes named aggregate ``metrics`` during the same write.
+
+    Returns the observed values, with the written row count under ``rows``.
+    """
     if sources:
         ensure_separate(df.sparkSession, path, sources)
     obs = Observation("replace_path")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
+    exprs = [F.count(F.lit(1)).alias("rows")] + [
+        e.alias(name) for name, e in (metrics or {}).items()]
+    (df.observe(obs, *exprs).write.format(fmt).mode("overwrite")
      .option("overwriteSchema", "true").save(path))
-    return int(obs.get["rows"])
+    return dict(obs.get)
 
 
 def replace_table(df: DataFrame, name: str, fmt: str = DEFAULT_FORMAT) -> int:
