@@ -16,7 +16,7 @@ from warehouse_ops.streaming import realizations as S
 from .conftest import data, spark_rows
 
 
-def arrivals(spark, folder, rows, chunks):
+def arrivals(rows, chunks):
     """Write ``rows`` as ``chunks`` files in loaded_at order into ``folder``, one write each."""
     lo, hi = rows.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
     pos = (F.unix_micros("loaded_at") - F.lit(lo)) / F.lit(max(hi - lo, 1))
@@ -27,7 +27,7 @@ def arrivals(spark, folder, rows, chunks):
 def run_in_two_parts(spark, scratch, rows, start):
     """Stream half the files, stop, land the rest, restart from the same checkpoint."""
     src = os.path.join(scratch, "src")
-    parts = arrivals(spark, src, rows, 6)
+    parts = arrivals(rows, 6)
     for p in parts[:3]:
         p.coalesce(1).write.mode("append").parquet(src)
     for half in range(2):
