@@ -87,10 +87,18 @@ def test_resolution_plan_has_no_python_or_cartesian_product(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_large_rule_tables_are_joined_by_shuffle(spark):
+def test_large_rule_tables_are_restricted_per_level(spark):
     ind = Indicators.from_folder(spark, data("odd"))
-    broadcast = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators)
-    shuffled = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators, max_broadcast_rows=10)
-    assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(
-        map(tuple, broadcast.collect()), key=str)
-    assert "EvalPython" not in plan_text(shuffled)
+    want = sorted(map(tuple, R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators)
+                      .collect()), key=str)
+    bits = R.rule_bits(ind.rules)
+    used = R.used_codes(ind.rows)
+    per_level = sorted(bits.join(used.where(F.col("level") == k).drop("level"),
+                                 ["ncodind", "ncodnivel"], "left_semi").count()
+                       for k in range(1, 6))
+    # all levels shuffled, a mix of broadcast and shuffled levels, all levels broadcast
+    for bound in (0, per_level[2], per_level[-1]):
+        assert bound < bits.count()
+        got = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators,
+                                        max_broadcast_rows=bound)
+        assert sorted(map(tuple, got.collect()), key=str) == want

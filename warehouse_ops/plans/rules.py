@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import any_flag
+from ..session import cut_lineage
 from ..operators.relational import (DEFAULT_BROADCAST_ROWS, bounded_broadcast,
                                     latest_versions, mark_copies)
 
@@ -60,31 +61,56 @@ def include_mode_ids(indicators: DataFrame) -> DataFrame:
     return indicators.where(F.col("tipo_operacion") == INCLUDE).select("ncodind").distinct()
 
 
+def _join_level(rows: DataFrame, bits: DataFrame, k: int, level: str) -> DataFrame:
+    """Left join of ``bits`` on (ncodind, ``level``), adding the level's two flags."""
+    r = bits.alias(f"_r{k}")
+    joined = rows.join(r, (rows["ncodind"] == F.col(f"_r{k}.ncodind"))
+                       & (rows[level] == F.col(f"_r{k}.ncodnivel")), "left")
+    return joined.select(*[rows[c] for c in rows.columns],
+                         F.coalesce(F.col(f"_r{k}.inc"), F.lit(0)).alias(f"v_Niv{k}_I"),
+                         F.coalesce(F.col(f"_r{k}.exc"), F.lit(0)).alias(f"v_Niv{k}_E"))
+
+
 def _join_level_flags(rows: DataFrame, bits: DataFrame, levels) -> DataFrame:
     """One left join of ``bits`` per level column; ``rows`` keep one output row each."""
     out = rows
     for k, level in enumerate(levels, 1):
-        r = bits.alias(f"_r{k}")
-        joined = out.join(r, (out["ncodind"] == F.col(f"_r{k}.ncodind"))
-                          & (out[level] == F.col(f"_r{k}.ncodnivel")), "left")
-        out = joined.select(*[out[c] for c in out.columns],
-                            F.coalesce(F.col(f"_r{k}.inc"), F.lit(0)).alias(f"v_Niv{k}_I"),
-                            F.coalesce(F.col(f"_r{k}.exc"), F.lit(0)).alias(f"v_Niv{k}_E"))
+        out = _join_level(out, bits, k, level)
     return out
 
 
+def used_codes(rows: DataFrame, levels=LEVELS) -> DataFrame:
+    """Distinct ``(level, ncodind, ncodnivel)`` occurring in the rows (partial aggregation)."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.col(c).alias("ncodnivel"))
+                                for k, c in enumerate(levels, 1)]))
+    return (rows.select("ncodind", pairs.alias("_u"))
+            .select(F.col("_u.level").alias("level"), "ncodind", F.col("_u.ncodnivel").alias("ncodnivel"))
+            .where(F.col("ncodind").isNotNull() & F.col("ncodnivel").isNotNull()).distinct())
+
+
 def with_level_flags(rows: DataFrame, rules: DataFrame, levels=LEVELS,
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``rows`` plus ``v_NivK_I`` and ``v_NivK_E`` (0/1) for every level column; rows are kept once each.
 
     A reduced rule table under the broadcast bound is broadcast to the per-level joins
-    (one broadcast, reused by all five) and the rows are never shuffled. A larger one
-    is joined level by level with shuffles; adaptive execution splits the partitions
-    of hot (indicator, code) keys. Distinct hierarchy paths are not used as an
-    intermediate because lowest-level codes make them nearly as many as rows.
+    (one broadcast, reused by all five) and the rows are never shuffled. A larger table
+    is first restricted, level by level, to the (indicator, code) pairs that occur at
+    that level; each restricted set under the bound is broadcast, and only levels whose
+    matching rules exceed it are joined with a shuffle of the rows (adaptive execution
+    splits hot keys there).
     """
-    bits = bounded_broadcast(rule_bits(rules), max_broadcast_rows)
-    flagged = _join_level_flags(rows, bits, levels)
+    bits = rule_bits(rules)
+    small = bounded_broadcast(bits, max_broadcast_rows)
+    if small is not bits or rows.isStreaming:
+        flagged = _join_level_flags(rows, small, levels)
+    else:
+        used = cut_lineage(used_codes(rows, levels), "used_codes")
+        flagged = rows
+        for k, level in enumerate(levels, 1):
+            level_bits = bits.join(used.where(F.col("level") == k).drop("level"),
+                                   ["ncodind", "ncodnivel"], "left_semi")
+            flagged = _join_level(flagged, bounded_broadcast(level_bits, max_broadcast_rows),
+                                  k, level)
     return flagged.select(*rows.columns, *include_flags(levels), *exclude_flags(levels))
 
 
