@@ -125,6 +125,16 @@ def test_sized_files_respect_the_row_cap(spark, scratch):
         map(tuple, rows.collect()), key=str)
 
 
+def test_sized_files_with_fewer_tasks_than_files(spark, scratch):
+    path = os.path.join(scratch, "sized")
+    rows = read_table(spark, data("sf0.01"), "indicator_rows")
+    assert write_sized_files(rows, path, max_rows=5000, max_tasks=3) == 3
+    counts = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count()
+              .collect()]
+    assert max(counts) <= 5000 and sum(counts) == rows.count()
+    assert len(counts) <= -(-rows.count() // 5000) + 3
+
+
 def test_compaction_rewrites_many_files_as_few(spark, scratch):
     src, dst = os.path.join(scratch, "small"), os.path.join(scratch, "big")
     rows = read_table(spark, data("sf0.001"), "indicator_rows")
