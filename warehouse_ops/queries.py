@@ -8,6 +8,7 @@ warehouse) and return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,14 +196,15 @@ def run_indicator_rows_quarantine(spark, folder):
 def split_by_status(checked: DataFrame, clean: str, quarantine: str) -> None:
     """Write ``ok`` rows (without status) to ``clean`` and the rest, with status, to ``quarantine``.
 
-    The checked rows are materialized once so both writes read the same result.
+    The checked rows are persisted so the two writes compute them once; a lost
+    executor's blocks are recomputed from lineage.
     """
-    spark = checked.sparkSession
-    staged = new_work_folder(spark, "checked")
-    checked.write.parquet(staged)
-    checked = spark.read.parquet(staged)
-    checked.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(clean)
-    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine)
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("status") == "ok").drop("status").write.mode("overwrite").parquet(clean)
+        checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine)
+    finally:
+        checked.unpersist()
 
 
 def read_split(spark: SparkSession, clean: str, quarantine: str) -> DataFrame:
