@@ -221,3 +221,13 @@ def test_command_line_job_writes_its_result(spark, scratch):
     main(["forced_reports", data("sf0.001"), out])
     src = read_table(spark, data("sf0.001"), "report_config")
     assert spark.read.parquet(out).count() == src.where(F.col("forzarexe") == "Yes").count()
+
+
+def test_forced_filter_is_exact(spark):
+    from warehouse_ops.plans import config
+    rows = spark.createDataFrame(
+        [(f"a{i}", f"r{i}", "n", "p", "1", v, "Inner", None)
+         for i, v in enumerate(["Yes", "Yes ", "yes", "Y", "YES", None, "Yes"])], CONFIG)
+    got = config.forced_reports(rows)
+    assert got.columns[0] == "AREA" and sorted(r["AREA"] for r in got.collect()) == ["a0", "a6"]
+    assert config.forced_report_areas(rows).count() == 2
