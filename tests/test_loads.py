@@ -231,3 +231,11 @@ def test_forced_filter_is_exact(spark):
     got = config.forced_reports(rows)
     assert got.columns[0] == "AREA" and sorted(r["AREA"] for r in got.collect()) == ["a0", "a6"]
     assert config.forced_report_areas(rows).count() == 2
+
+
+def test_table_declaration_refuses_unsafe_names(spark, scratch):
+    from warehouse_ops.sinks.writers import create_table_if_absent
+    with pytest.raises(ValueError):
+        create_table_if_absent(spark, "t; DROP TABLE x", [("a", "STRING")], scratch)
+    with pytest.raises(ValueError):
+        create_table_if_absent(spark, "ok_table", [("a", "STRING")], scratch + "' x")

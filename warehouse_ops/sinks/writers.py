@@ -8,6 +8,7 @@ replacement atomic where they are installed.
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,7 @@ def create_table_if_absent(spark: SparkSession, name: str, columns, location: st
     ``columns`` are ``(name, sql_type)`` pairs. An existing table keeps its schema,
     properties and data.
     """
+    _check_identifiers(name, location, columns, properties or {})
     cols = ", ".join(f"`{c}` {t}" for c, t in columns)
     props = ""
     if properties:
@@ -78,6 +80,21 @@ def create_table_if_absent(spark: SparkSession, name: str, columns, location: st
               f"LOCATION '{location}'{props}")
 
 
+_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}$")
+_SQL_TYPE = re.compile(r"^[A-Za-z][A-Za-z0-9_(), ]*$")
+
+
+def _check_identifiers(name, location, columns, properties) -> None:
+    """Refuse names, types, properties or locations that could change the DDL statement."""
+    bad = [x for x in [name, *(c for c, _ in columns)] if not _IDENTIFIER.match(x)]
+    bad += [t for _, t in columns if not _SQL_TYPE.match(t)]
+    bad += [str(x) for kv in properties.items() for x in kv if "'" in str(x) or "\\" in str(x)]
+    if "'" in location or "\\" in location:
+        bad.append(location)
+    if bad:
+        raise ValueError(f"unsafe identifiers or values in table declaration: {bad}")
+
+
 def append_audit_row(spark: SparkSession, dataset: str, row_count: int,
                      log_path: str | None = None, log_table: str | None = None) -> None:
     """Append ``(dataset, row_count, logged_at)`` to a log path or table.
