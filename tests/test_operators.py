@@ -109,6 +109,18 @@ def test_connected_components_match_union_find(spark):
     assert got == _union_find_components(edges, nodes)
 
 
+def test_hierarchy_components_with_codes_outside_the_packed_range(spark):
+    schema = ("row_id long, ncodind long, ncodnivel1 long, ncodnivel2 long, ncodnivel3 long, "
+              "ncodnivel4 long, ncodnivel5 long")
+    rows = spark.createDataFrame([(1, 1, -5, 2, 3, None, None), (2, 1, 7, 2, 4, 9, 1 << 62),
+                                  (3, 1, 8, 6, 3, None, None), (4, 1, 9, 10, 11, None, 12)], schema)
+    got = {(r["level"], r["code"]): (r["comp_level"], r["comp_code"])
+           for r in RZ.hierarchy_components(rows).collect()}
+    first = (1, -5)
+    assert got[(1, 7)] == first and got[(5, 1 << 62)] == first and got[(1, 8)] == first
+    assert got[(1, 9)] == (1, 9) and got[(5, 12)] == (5, 12)
+
+
 def test_hierarchy_components_match_union_find(spark):
     rows = read_table(spark, data("sf0.001"), "indicator_rows").collect()
     levels = ["ncodnivel1", "ncodnivel2", "ncodnivel3", "ncodnivel4", "ncodnivel5"]

@@ -97,9 +97,24 @@ def hierarchy_multi_parent(rows: DataFrame) -> DataFrame:
             .select(F.col("level").cast("int"), "code", "parents", "parent_codes"))
 
 
+# Nodes pack as level * 2**60 + code when every code lies in [0, 2**60); five levels fit in 63 bits.
+CODE_BITS = 60
+
+
 def hierarchy_components(rows: DataFrame, levels=LEVELS) -> DataFrame:
-    """Every (level, code) node with the smallest node of its connected sub-hierarchy."""
+    """Every (level, code) node with the smallest node of its connected sub-hierarchy.
+
+    Nodes are packed into one order-preserving 64-bit integer when the codes allow
+    (checked with one scalar aggregate), which makes every join and minimum a
+    fixed-width operation; otherwise they stay (level, code) structs.
+    """
+    bounds = rows.agg(F.least(*[F.min(c) for c in levels]).alias("lo"),
+                      F.greatest(*[F.max(c) for c in levels]).alias("hi")).first()
+    packed = bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] < (1 << CODE_BITS))
+
     def node(k):
+        if packed:
+            return F.lit(k).cast("long") * F.lit(1 << CODE_BITS) + F.col(levels[k - 1])
         return F.struct(F.lit(k).cast("int").alias("level"), F.col(levels[k - 1]).alias("code"))
 
     nodes = reduce(DataFrame.unionByName, [
@@ -110,6 +125,12 @@ def hierarchy_components(rows: DataFrame, levels=LEVELS) -> DataFrame:
         .select(node(k).alias("a"), node(k + 1).alias("b"))
         for k in range(1, len(levels))]).distinct()
     comp = connected_components(nodes, edges)
+    if packed:
+        mask = F.lit((1 << CODE_BITS) - 1)
+        return comp.select(F.shiftright("node", CODE_BITS).cast("int").alias("level"),
+                           F.col("node").bitwiseAND(mask).alias("code"),
+                           F.shiftright("component", CODE_BITS).cast("int").alias("comp_level"),
+                           F.col("component").bitwiseAND(mask).alias("comp_code"))
     return comp.select(F.col("node.level").alias("level"), F.col("node.code").alias("code"),
                        F.col("component.level").alias("comp_level"),
                        F.col("component.code").alias("comp_code"))
