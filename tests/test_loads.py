@@ -239,3 +239,14 @@ def test_table_declaration_refuses_unsafe_names(spark, scratch):
         create_table_if_absent(spark, "t; DROP TABLE x", [("a", "STRING")], scratch)
     with pytest.raises(ValueError):
         create_table_if_absent(spark, "ok_table", [("a", "STRING")], scratch + "' x")
+
+
+def test_audit_rows_append_to_a_named_log_table(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS audit_test")
+    spark.sql("DROP TABLE IF EXISTS audit_test.run_log")
+    spark.sql("CREATE TABLE audit_test.run_log (dataset STRING, row_count BIGINT, "
+              "logged_at TIMESTAMP) USING parquet")
+    append_audit_row(spark, "configuracion_cubos", 5, log_table="audit_test.run_log")
+    append_audit_row(spark, "configuracion_cubos", 6, log_table="audit_test.run_log")
+    got = sorted(r["row_count"] for r in spark.table("audit_test.run_log").collect())
+    assert got == [5, 6]
