@@ -15,7 +15,10 @@ from ..session import cut_lineage
 from .rules import LEVELS
 
 MICROS_PER_DAY = 86_400_000_000
-# Approximate distinct counts below this estimate are replaced by exact counts.
+# Approximate distinct counts below this estimate are replaced by exact counts. With
+# rsd 0.01 the sketch has 2**14 registers and, below its linear-counting threshold,
+# estimates m * ln(m / empty_registers); n < 100 distinct values leave at least
+# m - n registers empty, so the estimate is at most about 100.3 and always recounted.
 EXACT_BELOW_ESTIMATE = 200
 # Robust z-score: |x - median| / (1.4826 * MAD); 1.4826 makes MAD estimate a normal sigma.
 MAD_SCALE = 1.4826
