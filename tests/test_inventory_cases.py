@@ -124,3 +124,17 @@ def test_inventory_plan_has_no_python_or_cartesian_product(spark):
     # filters and column pruning reach the Parquet scans
     assert "EqualTo(tabtype,T)" in plan and "EqualTo(fragtype,I)" in plan
     assert "ReadSchema: struct<tabid:bigint,partnum:bigint,tabtype:string>" in plan
+
+
+def test_bucketed_catalog_gives_the_same_inventory_with_fewer_shuffles(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cat = Catalog.from_folder(spark, data("sf0.001"))
+        spark.sql("CREATE DATABASE IF NOT EXISTS bucketed_catalog")
+        cat.store_bucketed("bucketed_catalog", 8)
+        bucketed = Catalog.from_tables(spark, "bucketed_catalog")
+        assert rows(inv.object_inventory(bucketed)) == rows(inv.object_inventory(cat))
+        assert (plan_text(inv.object_inventory(bucketed)).count("Exchange")
+                < plan_text(inv.object_inventory(cat)).count("Exchange"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -144,3 +144,14 @@ def compact_files(spark: SparkSession, source: str, target: str, fmt: str = DEFA
     spark.read.format(fmt).load(source).coalesce(n_files).write.format(fmt).mode(
         "errorifexists").save(target)
     return n_files
+
+
+def write_bucketed(df: DataFrame, name: str, keys, buckets: int, fmt: str = DEFAULT_FORMAT) -> None:
+    """Replace table ``name`` with ``df`` bucketed and sorted by ``keys`` into ``buckets`` files sets.
+
+    Joins and aggregations on ``keys`` against another table bucketed the same way
+    read without a shuffle on that side.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    (df.write.format(fmt).mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+     .saveAsTable(name))

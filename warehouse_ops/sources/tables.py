@@ -44,6 +44,24 @@ class Catalog:
     def from_folder(cls, spark: SparkSession, folder: str) -> "Catalog":
         return cls(**{name: read_table(spark, folder, name) for name in CATALOG_TABLES})
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, database: str) -> "Catalog":
+        """The catalog from named tables, such as those written by ``store_bucketed``."""
+        return cls(**{name: spark.table(f"{database}.{name}") for name in CATALOG_TABLES})
+
+    def store_bucketed(self, database: str, buckets: int) -> None:
+        """Store the catalog as tables bucketed by the keys the inventory joins on.
+
+        Partition tables are bucketed by partition number and table-level tables by
+        table id, so the inventory's repeated joins read those sides without shuffles.
+        """
+        from ..sinks.writers import write_bucketed
+        keys = {"systables": "tabid", "syscolumns": "tabid", "sysindices": "tabid",
+                "sysfragments": "tabid", "systabnames": "partnum", "systabinfo": "ti_partnum",
+                "partition_spaces": "partnum"}
+        for name, key in keys.items():
+            write_bucketed(getattr(self, name), f"{database}.{name}", key, buckets)
+
 
 @dataclass(frozen=True)
 class Indicators:
