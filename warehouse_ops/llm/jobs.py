@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
 from ..sources.tables import read_table
-from . import mixing, quality, tokens, warc
+from . import decontaminate, language, mixing, quality, similarity, tokens, warc
 from .words import word_count
 
 
@@ -52,8 +52,30 @@ def run_web_archives(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(spark, path).drop("url", "payload")
 
 
+def _fold(parts: int) -> Column:
+    """Documents dealt into ``parts`` folds by a checksum of their id; null ids are in fold 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)), F.lit(0))
+
+
+def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    network = language.learn_languages(docs, ~F.col("held_out"))
+    return language.predict_languages(docs.select("doc_id", "held_out", "text"), network)
+
+
+def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and similarity."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return similarity.group_similar(read_table(spark, folder, "documents"))
+
+
 def _later(spark: SparkSession, folder: str) -> DataFrame:
     raise NotImplementedError
 
 
-run_near_duplicates = run_decontamination = run_language_id = run_language_model = run_line_dedup = run_repeated_passages = _later
+run_language_model = run_line_dedup = run_repeated_passages = _later
