@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_folder
 from ..sources.tables import read_table
-from . import decontaminate, language, mixing, quality, similarity, tokens, warc
+from . import decontaminate, language, mixing, perplexity, quality, similarity, tokens, warc
 from .words import word_count
 
 
@@ -74,8 +74,16 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.group_similar(read_table(spark, folder, "documents"))
 
 
+def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with word models learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    scores = perplexity.score_documents(docs, _fold(7) != 2)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
 def _later(spark: SparkSession, folder: str) -> DataFrame:
     raise NotImplementedError
 
 
-run_language_model = run_line_dedup = run_repeated_passages = _later
+run_line_dedup = run_repeated_passages = _later

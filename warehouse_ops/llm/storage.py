@@ -19,3 +19,11 @@ def stored(df: DataFrame, label: str, partition_by: str | None = None) -> DataFr
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard(table: DataFrame, folder: str) -> None:
+    """Delete one partition folder of a table that ``stored`` wrote in this run."""
+    root = {path.rsplit("/" + folder + "/", 1)[0] for path in table.inputFiles() if f"/{folder}/" in path}
+    for path in root:
+        target = table.sparkSession._jvm.org.apache.hadoop.fs.Path(f"{path}/{folder}")
+        target.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
