@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_folder
 from ..sources.tables import read_table
-from . import decontaminate, language, mixing, perplexity, quality, similarity, tokens, warc
+from . import decontaminate, language, lines, mixing, passages, perplexity, quality, similarity, tokens, warc
 from .words import word_count
 
 
@@ -82,8 +82,14 @@ def run_language_model(spark: SparkSession, folder: str) -> DataFrame:
                          "train_tokens", "base_score", "score")
 
 
-def _later(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines that repeat, exactly or nearly, anywhere before."""
+    return lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
-run_line_dedup = run_repeated_passages = _later
+def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated 200-byte passages leaves of every document."""
+    found = passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .packing import pack, pack_sorted, range_edges, unpack, unpack_sorted
 from .storage import discard, stored
 from .words import hash_words, mix, slices, utf8
 
@@ -34,29 +35,9 @@ CLASSES = 20
 
 #: Ends every text, and is what the first word follows.
 _END = np.uint64(0x51ED270B8A4C3D17)
-_ZSTD = pa.Codec("zstd", 1)
 _BIN = 4  # bins a factor of two, for the tuning statistics
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane: small ones leave whole planes empty."""
-    return _ZSTD.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), asbytes=True)
-
-
-def _unpack(data: bytes, n: int, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(_ZSTD.decompress(data, n * size), np.uint8).reshape(size, n)
-    return np.ascontiguousarray(planes.T).view(kind)[:, 0] if n else np.zeros(0, kind)
-
-
-def _pack_sorted(values: np.ndarray) -> bytes:
-    return _pack(np.diff(values, prepend=np.uint64(0)))
-
-
-def _unpack_sorted(data: bytes, n: int) -> np.ndarray:
-    return np.cumsum(_unpack(data, n, np.uint64), dtype=np.uint64)
-
-
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Hash of each token with the one before it; ``_END`` stands before the first."""
     before = np.concatenate(([_END], tokens[:-1]))
@@ -69,7 +50,6 @@ _BLOCK_FIELDS = ("block long, tuning boolean, ids array<{id}>, learned array<boo
 
 def _encode(ranges: int, id_type: pa.DataType):
     """Turn documents into blocks: a row with their tokens, and one for each range of hashes asked for."""
-    bounds = np.array([(k << 64) // ranges for k in range(ranges)], np.uint64)
     fields = [("block", pa.int64()), ("tuning", pa.bool_()), ("ids", pa.list_(id_type)), ("learned", pa.list_(pa.bool_())),
               ("lengths", pa.list_(pa.int32())), ("n", pa.int32()), ("words", pa.binary()), ("tokens", pa.binary()),
               ("range", pa.int32()), ("pairs", pa.bool_()), ("counts", pa.binary())]
@@ -84,11 +64,11 @@ def _encode(ranges: int, id_type: pa.DataType):
             counts = np.bincount(at, counted, len(found)).astype(np.uint32)
             if not pairs:
                 yield {"block": block, "tuning": tuning, "ids": ids, "learned": learned, "lengths": lengths,
-                       "n": len(found), "words": _pack_sorted(found), "tokens": _pack(at.astype(np.uint32))}
-            edges = np.append(np.searchsorted(found, bounds), len(found))
+                       "n": len(found), "words": pack_sorted(found), "tokens": pack(at.astype(np.uint32))}
+            edges = range_edges(found, ranges)
             for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                 yield {"block": block, "tuning": tuning, "range": k, "pairs": pairs, "n": int(b - a),
-                       "words": _pack_sorted(found[a:b]), "counts": _pack(counts[a:b])}
+                       "words": pack_sorted(found[a:b]), "counts": pack(counts[a:b])}
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -128,8 +108,8 @@ def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 def _answer(group: pa.Table) -> pa.Table:
     """Sum one range of hashes over all blocks and return each block's hashes' totals in their order."""
     sizes = group["n"].to_numpy()
-    keys = np.concatenate([_unpack_sorted(k, n) for k, n in zip(group["words"].to_pylist(), sizes)])
-    own = np.concatenate([_unpack(c, n, np.uint32) for c, n in zip(group["counts"].to_pylist(), sizes)])
+    keys = np.concatenate([unpack_sorted(k, n) for k, n in zip(group["words"].to_pylist(), sizes)])
+    own = np.concatenate([unpack(c, n, np.uint32) for c, n in zip(group["counts"].to_pylist(), sizes)])
     found, at = np.unique(keys, return_inverse=True)
     total = np.bincount(at, own, len(found)).astype(np.uint64)
     ends = np.concatenate(([0], np.cumsum(sizes)))
@@ -137,7 +117,7 @@ def _answer(group: pa.Table) -> pa.Table:
     once[:, 0] = np.count_nonzero(total), total.sum()
     return pa.table({
         "block": group["block"], "tuning": group["tuning"], "range": group["range"], "pairs": group["pairs"],
-        "n": group["n"], "counts": pa.array([_pack(total[at[a:b]]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+        "n": group["n"], "counts": pa.array([pack(total[at[a:b]]) for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
         "distinct": once[0], "total": once[1]})
 
 
@@ -148,9 +128,9 @@ def _estimates(block: pa.Table, answers: pa.Table, tokens_seen: int, words_seen:
     """
     row = block.slice(0, 1).to_pylist()[0]
     order = sorted(answers.select(["pairs", "range", "n", "counts"]).to_pylist(), key=lambda r: (r["pairs"], r["range"]))
-    of = lambda pairs: np.concatenate([_unpack(r["counts"], r["n"], np.uint64) for r in order if r["pairs"] == pairs])
-    words = _unpack_sorted(row["words"], row["n"])
-    at = _unpack(row["tokens"], sum(row["lengths"]), np.uint32)
+    of = lambda pairs: np.concatenate([unpack(r["counts"], r["n"], np.uint64) for r in order if r["pairs"] == pairs])
+    words = unpack_sorted(row["words"], row["n"])
+    at = unpack(row["tokens"], sum(row["lengths"]), np.uint32)
     hashes = words[at]
     counts = of(False)[at].astype(np.int64)
     end = np.searchsorted(words, _END)

@@ -103,6 +103,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
     return hashes, np.searchsorted(first, offsets)
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash each run ``data[starts[i]:starts[i + 1]]`` of bytes; the last one goes to the end."""
+    lengths = np.diff(np.append(starts, len(data)))
+    depth = np.arange(len(data) - starts[0]) - np.repeat(starts - starts[0], lengths)
+    terms = _BYTE_CODES[data[starts[0]:]] * powers(int(lengths.max()))[depth]
+    return mix(np.add.reduceat(terms, starts - starts[0]) + lengths.astype(np.uint64))
+
+
 def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash each run of ``size`` words within a text: ``(hashes, offsets per text)``.
 
