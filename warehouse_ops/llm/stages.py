@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import bounded_broadcast
 from ..session import new_work_folder
-from . import jobs, mixing, quality, tokens
+from ..sources.tables import read_table
+from . import decontaminate, jobs, mixing, quality, similarity, tokens
+from .storage import stored
 from .words import word_count
 
 
@@ -15,12 +18,25 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return quality.judge_documents(docs).where("kept").select(*docs.columns)
 
 
+def _numbered(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a unique ``_row``; stored, so that each use sees the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Keep the first document of each group of near duplicates."""
+    rows = _numbered(docs, "unique-docs")
+    others = stored(similarity.group_similar(rows, "_row").where("_row <> class_id").select("_row"), "near-copies")
+    return rows.join(bounded_broadcast(others), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Drop documents that hold an item of the ``benchmark`` table in ``sf_dir``."""
+    rows = _numbered(docs, "leaky-docs")
+    leaks = decontaminate.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                     read_table(spark, sf_dir, "benchmark"))
+    leaked = stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return rows.join(bounded_broadcast(leaked), "_row", "left_anti").select(*docs.columns)
 
 
 def repeat_by_source_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

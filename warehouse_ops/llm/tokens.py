@@ -10,7 +10,6 @@ needs only lengths never reads the ids.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,71 +18,139 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .words import hash_runs, slices, utf8
+
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
-#: Text pieces whose ids a worker remembers; it starts anew when there are more.
-REMEMBERED_PIECES = 400_000
+#: Text pieces whose ids a worker remembers, at about 30 bytes each; then it starts anew.
+REMEMBERED_PIECES = 2_000_000
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Byte-level vocabularies never join a token across these pieces: a run without white
-#: space with one blank before it, or white space.
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_LINE = re.compile(f" ?[^{_SPACE}]+")
+
+_code = np.arange(256)
+_VISIBLE = (_code > 32) & (_code < 127)
+_LETTER = np.isin(_code, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
+_MARK = _VISIBLE & ~_LETTER & ~((_code >= 48) & (_code < 58))
 
 _encoders: dict[str, "Encoder"] = {}
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where pieces begin that byte-level vocabularies never join a token across.
+
+    These are a blank or line end between visible characters, what follows such a line end,
+    ASCII punctuation after a letter, and the start of a text. Characters other than ASCII
+    and the accented Latin ones, U+00C0 to U+017F, are left inside pieces.
+    """
+    begins, between = np.zeros(len(data) + 1, bool), np.zeros(len(data), bool)
+    lead = (data >= 0xC3) & (data <= 0xC5)
+    accented = np.concatenate(([False], lead[:-1]))
+    between[1:-1] = (_VISIBLE[data] | accented)[:-2] & (_VISIBLE[data] | lead)[2:]
+    line_end = between & (data == 10)
+    begins[:-1] = line_end | (between & (data == 32))
+    begins[1:] |= line_end
+    letter = _LETTER[data] | (accented & (data != 0x97) & (data != 0xB7))
+    begins[1:-1] |= letter[:-1] & _MARK[data[1:]]
+    begins[offsets] = True
+    return np.flatnonzero(begins[:-1])
+
+
 class Encoder:
-    """Encode texts with a byte-level tokenizer file, remembering the ids of pieces seen before."""
+    """Encode texts with a byte-level tokenizer file, remembering the ids of pieces seen before.
+
+    Pieces are looked up by a 64-bit hash of their bytes, all of a batch at once.
+    """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str, end: int) -> bytes:
-        """The ids of ``text`` and then ``end``, as little-endian 32-bit integers."""
-        pieces = _PIECES.findall(text)
-        new = [p for p in set(pieces) if p not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            for at in range(0, len(new), 10_000):
-                part = new[at:at + 10_000]
-                for piece, got in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                    self.known[piece] = array("I", got.ids).tobytes()
-        return b"".join(map(self.known.__getitem__, pieces)) + array("I", [end]).tobytes()
+        self.line_end = self._ids("\n")
+        self._forget()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+
+    def _forget(self) -> None:
+        self.hashes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.count, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts in ``data``, ``end`` after each, and the offsets of the texts' ids."""
+        starts = _pieces(data, offsets)
+        if not len(starts):
+            return np.full(len(offsets) - 1, end, np.int32), np.arange(len(offsets))
+        found, example, at = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
+        known = self._find(found)
+        if not known.all():
+            if len(self.hashes) + len(found) > REMEMBERED_PIECES:
+                self._forget()
+                known[:] = False
+            ends = np.append(starts[1:], len(data))
+            text = data.tobytes()
+            new = example[~known]
+            self._learn(found[~known], [text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+        place = np.searchsorted(self.hashes, found)[at]
+        count = self.count[place]
+        upto = np.concatenate(([0], np.cumsum(count)))
+        ids = self.pool[np.repeat(self.first[place] - upto[:-1], count) + np.arange(upto[-1])]
+        edges = upto[np.searchsorted(starts, offsets)]
+        return np.insert(ids, edges[1:], end), edges + np.arange(len(offsets))
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] == hashes
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Encode new pieces, many at a time as lines: a line end after a piece is always a token."""
+        plain = np.fromiter((_LINE.fullmatch(p) is not None for p in pieces), bool, len(pieces))
+        lines = [p for p, is_line in zip(pieces, plain) if is_line]
+        ids, counts = [], []
+        for at in range(0, len(lines), 20_000):
+            flat = self._ids("\n".join(lines[at:at + 20_000]) + "\n")
+            line_end = flat == self.line_end[0]
+            ids.append(flat[~line_end])
+            counts.append(np.diff(np.flatnonzero(line_end), prepend=-1) - 1)
+        for piece in (p for p, is_line in zip(pieces, plain) if not is_line):
+            ids.append(self._ids(piece))
+            counts.append([len(ids[-1])])
+        count = np.concatenate(counts).astype(np.int64)
+        first = len(self.pool) + np.cumsum(count) - count
+        self.pool = np.concatenate((self.pool, *ids))
+        merged = np.concatenate((self.hashes, hashes[plain], hashes[~plain]))
+        order = np.argsort(merged, kind="stable")
+        self.hashes = merged[order]
+        self.first, self.count = (np.concatenate(x)[order] for x in ((self.first, first), (self.count, count)))
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode ``doc_id`` and ``text`` into the new folder ``path``, ascending by ``doc_id``.
 
     ``tokenizer`` is the text of a byte-level tokenizer file. A null text is empty and yields
-    the end id alone; null ids come first. Rows that share an id stay apart, in an order that
-    depends on their texts. Files follow each other in document order; ``shard`` numbers them
+    the end id alone; null ids come first. Rows that share an id stay apart, in the
+    order of ``docs``. Files follow each other in document order; ``shard`` numbers them
     and ``shard_start`` counts the ids before a document in its shard.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(tokenizer) or _encoders.setdefault(tokenizer, Encoder(tokenizer))
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [encoder.encode(t or "", end_id) for t in part["text"].to_pylist()]
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
+            data, offsets = utf8(batch["text"])
+            for a, b in slices(offsets):
+                ids, ends = encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], end_id)
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array(np.full(len(ids), shard, np.int32)), pa.array(offsets[:-1] + start),
-                    pa.array(np.diff(offsets).astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                             pa.array(np.frombuffer(b"".join(ids), np.int32)))],
+                    batch["doc_id"].slice(a, b - a), pa.array(np.full(b - a, shard, np.int32)),
+                    pa.array(ends[:-1] + start), pa.array(np.diff(ends).astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))],
                     ["doc_id", "shard", "shard_start", "n_tokens", "ids"])
-                start += int(offsets[-1])
+                start += int(ends[-1])
 
-    # the position spreads rows that share an id, and even their text, over partitions
-    tie = F.struct(F.xxhash64("text").alias("text"), F.monotonically_increasing_id().alias("at"))
-    ordered = docs.select("doc_id", "text", tie.alias("_tie")).repartitionByRange("doc_id", "_tie")
+    # the position spreads rows that share an id over partitions
+    ordered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_tie")).repartitionByRange("doc_id", "_tie")
     rows = ordered.sortWithinPartitions("doc_id", "_tie").select("doc_id", "text").mapInArrow(
         encode, "doc_id long, shard int, shard_start long, n_tokens int, ids array<int>")
     (rows.write.option("compression", "zstd").option("parquet.writer.version", "v2")
