@@ -136,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     documents give equal rows each, and items repeated in ``benchmark`` are used once. The
     benchmark goes to the executors in parts of bounded size, with one pass over ``docs`` for each.
     """
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
+    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PART_BYTES)
     found = None
@@ -158,5 +158,5 @@ def _leaks_of(docs: DataFrame, items, similarity: float) -> DataFrame:
                     [batch["doc_id"].take(pa.array(row)), pa.array(item, pa.int64()), pa.array(at, pa.int64()),
                      pa.array(alike)], ["doc_id", "item_id", "start_word", "similarity"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         search, "doc_id long, item_id long, start_word long, similarity double")

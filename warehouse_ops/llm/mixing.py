@@ -63,7 +63,8 @@ def mix_sources(docs: DataFrame, key: tuple[str, ...] = ("doc_id", "text"),
     own = [c for c in docs.columns if c not in ("source_size", "target", "copies", "_key")]
     position = F.monotonically_increasing_id()
     digits = [F.lpad(F.hex(h), 16, "0") for h in (F.xxhash64(*key), F.xxhash64(position))]
-    docs = stored(docs.select(*own, F.concat(*digits).alias("_key")), "mix-keys")
+    # the document travels as one value, so that its columns can't clash with those of the bounds
+    docs = stored(docs.select(F.struct(*own).alias("_doc"), "source", "size", F.concat(*digits).alias("_key")), "mix-keys")
     bounds = (source_targets(docs) if targets is None else targets).select("source", "source_size", "target")
     passes = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
     bounds = stored(bounds.withColumns({"passes": passes, "prefix": F.lit("")}).withColumn(
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, key: tuple[str, ...] = ("doc_id", "text"),
     below = (head < F.col("prefix")) | ((head == F.col("prefix")) & (F.col("left") * 2 >= F.col("size")))
     extra = F.when(below & (F.col("target") > F.col("passes") * F.col("source_size")), 1).otherwise(0)
     return docs.join(bounds, same).select(
-        *[docs[c] for c in own], "source_size", "target", (F.col("passes") + extra).cast("int").alias("copies"))
+        "_doc.*", "source_size", "target", (F.col("passes") + extra).cast("int").alias("copies"))
 
 
 def _refined(docs: DataFrame, bounds: DataFrame, length: int) -> DataFrame:

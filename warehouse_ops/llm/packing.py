@@ -10,7 +10,7 @@ _ZSTD = pa.Codec("zstd", 1)
 
 def pack(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane: small ones leave whole planes empty."""
-    return _ZSTD.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), asbytes=True)
+    return _ZSTD.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), asbytes=True)
 
 
 def unpack(data: bytes, n: int, kind: type) -> np.ndarray:

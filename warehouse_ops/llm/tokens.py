@@ -150,7 +150,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
                 start += int(ends[-1])
 
     # the position spreads rows that share an id over partitions
-    ordered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_tie")).repartitionByRange("doc_id", "_tie")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("_tie")).repartitionByRange("doc_id", "_tie")
     rows = ordered.sortWithinPartitions("doc_id", "_tie").select("doc_id", "text").mapInArrow(
         encode, "doc_id long, shard int, shard_start long, n_tokens int, ids array<int>")
     (rows.write.option("compression", "zstd").option("parquet.writer.version", "v2")
