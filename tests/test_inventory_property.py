@@ -1,4 +1,4 @@
-"""The inventory against the DuckDB seven-branch statement on random small catalogs.
+"""The inventory against the plain-Python one on random small catalogs.
 
 The catalogs are generated: NULL names and strategies, repeated statistics rows,
 partition 0, index partitions under other names and tables missing from systables.
@@ -14,10 +14,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from warehouse_ops.plans import inventory as inv
-from warehouse_ops.plans import reference_sql
 from warehouse_ops.sources.tables import Catalog
 
-from .conftest import assert_same_rows
+from .conftest import spark_rows
+from .plain_inventory import inventory, load
 
 tabids = st.sampled_from([5, 98, 99, 100, 101, 102, 150])
 partnums = st.sampled_from([0, 10, 11, 12, 13, 14])
@@ -76,8 +76,8 @@ def write_catalog(folder, c):
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(catalogs())
-def test_inventory_matches_duckdb_on_random_catalogs(spark, catalog):
+def test_inventory_matches_plain_python_on_random_catalogs(spark, catalog):
     folder = tempfile.mkdtemp(prefix="catalog-", dir="/tmp")
     write_catalog(folder, catalog)
-    assert_same_rows(inv.object_inventory(Catalog.from_folder(spark, folder)), folder,
-                     reference_sql("object_inventory"))
+    got = spark_rows(inv.object_inventory(Catalog.from_folder(spark, folder)))
+    assert len(got) == len(set(got)) and set(got) == inventory(load(folder))
