@@ -119,20 +119,28 @@ def test_sized_files_respect_the_row_cap(spark, scratch):
     write_sized_files(rows, path, max_rows=7000)
     per_file = (spark.read.parquet(path).groupBy(F.input_file_name()).count()
                 .agg(F.max("count"), F.min("count"), F.count(F.lit(1))).first())
-    assert per_file[0] <= 7000 and per_file[2] == -(-rows.count() // 7000)
+    assert per_file[0] <= 7000 and per_file[2] <= -(-rows.count() // 7000) + 1
     assert per_file[1] >= 0.8 * per_file[0]
     assert sorted(map(tuple, spark.read.parquet(path).collect()), key=str) == sorted(
         map(tuple, rows.collect()), key=str)
 
 
-def test_sized_files_with_fewer_tasks_than_files(spark, scratch):
+def test_sized_files_stay_even_when_rows_are_a_multiple_of_the_cap(spark, scratch):
     path = os.path.join(scratch, "sized")
-    rows = read_table(spark, data("sf0.01"), "indicator_rows")
-    assert write_sized_files(rows, path, max_rows=5000, max_tasks=3) == 3
-    counts = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count()
-              .collect()]
-    assert max(counts) <= 5000 and sum(counts) == rows.count()
-    assert len(counts) <= -(-rows.count() // 5000) + 3
+    write_sized_files(spark.range(0, 50_000, 1, 7), path, max_rows=5000)
+    counts = [r["count"] for r in spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()]
+    assert sum(counts) == 50_000 and max(counts) <= 5000 and min(counts) >= 0.8 * max(counts)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    spark.range(200_000).selectExpr("cast(id as string) a", "'x' b").coalesce(1).write.csv(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        back = scan_csv_headerless(spark, path, "a STRING, b STRING")
+        assert back.rdd.getNumPartitions() > 3 and back.count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_compaction_rewrites_many_files_as_few(spark, scratch):

@@ -6,6 +6,7 @@ import random
 import statistics
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from warehouse_ops.operators.components import connected_components
@@ -194,3 +195,32 @@ def test_object_size_quantiles_within_one_percent_of_rank(spark):
                 continue
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert ranks and min(abs(x - math.ceil(q * n)) for x in ranks) <= math.ceil(0.01 * n)
+
+
+def test_group_medians_with_one_value_holding_most_rows(spark):
+    df = spark.range(60_000).selectExpr("'big' g", "case when id < 50000 then 7.5 else id / 100 end v").union(
+        spark.createDataFrame([("two", 1.0), ("two", 4.0), ("none", None)], "g string, v double"))
+    got = {r["g"]: (r["n"], r["median"]) for r in group_medians(df, "g", "v").collect()}
+    assert got == {"big": (60_000, 7.5), "two": (2, 2.5)}
+
+
+def test_latest_versions_scan_and_shuffle_once(spark):
+    rows = spark.read.parquet(data("sf0.001") + "/indicator_rows.parquet")
+    plan = plan_text(latest_versions(rows, "row_id", "loaded_at"))
+    assert plan.count("Scan parquet") == 2 and plan.count("Arguments: hashpartitioning") == 1  # tree and details
+
+
+def test_work_folders_need_a_shared_folder_on_a_cluster():
+    from types import SimpleNamespace
+
+    from warehouse_ops.session import shared_folder
+
+    def session(master, checkpoint=None):
+        conf = {"spark.checkpoint.dir": checkpoint, "spark.sql.warehouse.dir": "/w/"}
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda k, d=None: conf[k]),
+                               sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    assert shared_folder(session("local[4]")) == "/w"
+    assert shared_folder(session("yarn", "hdfs://x/y/")) == "hdfs://x/y"
+    with pytest.raises(ValueError):
+        shared_folder(session("yarn"))

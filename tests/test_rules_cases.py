@@ -87,18 +87,25 @@ def test_resolution_plan_has_no_python_or_cartesian_product(spark):
     assert "BroadcastHashJoin" in plan
 
 
-def test_large_rule_tables_are_restricted_per_level(spark):
+def test_rules_beyond_the_broadcast_bound_split_a_dominant_indicator(spark):
     ind = Indicators.from_folder(spark, data("odd"))
-    want = sorted(map(tuple, R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators)
-                      .collect()), key=str)
-    bits = R.rule_bits(ind.rules)
-    used = R.used_codes(ind.rows)
-    per_level = sorted(bits.join(used.where(F.col("level") == k).drop("level"),
-                                 ["ncodind", "ncodnivel"], "left_semi").count()
-                       for k in range(1, 6))
-    # all levels shuffled, a mix of broadcast and shuffled levels, all levels broadcast
-    for bound in (0, per_level[2], per_level[-1]):
-        assert bound < bits.count()
-        got = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators,
-                                        max_broadcast_rows=bound)
-        assert sorted(map(tuple, got.collect()), key=str) == want
+    want = sorted(map(tuple, R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators).collect()), key=str)
+    got = R.resolve_indicator_rules(ind.rows, ind.rules, ind.indicators, max_broadcast_rows=0)
+    assert sorted(map(tuple, got.collect()), key=str) == want
+
+    hot = ind.rows.where("ncodind is not null and ncodnivel1 is not null").first()
+    rows = ind.rows.unionByName(spark.range(0, 200_000, 1, 8).select(
+        *[F.lit(hot[f.name]).cast(f.dataType).alias(f.name) if f.name != "row_id" else F.col("id").alias("row_id")
+          for f in ind.rows.schema]))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        flagged = R.with_level_flags(rows, ind.rules, ["ncodnivel1"], max_broadcast_rows=0)
+        flagged.collect()
+        assert "skew=true" in flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in small:
+            spark.conf.unset(key)

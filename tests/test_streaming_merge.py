@@ -46,7 +46,7 @@ def test_dedup_stream_keeps_each_distinct_row_once(spark, scratch):
     rows = Indicators.from_folder(spark, data("odd")).rows
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     run_in_two_parts(spark, scratch, rows, lambda s: S.dedup_resends(s, sink, ckpt))
-    assert Counter(spark_rows(spark.read.schema(rows.schema).parquet(sink))) == Counter(
+    assert Counter(spark_rows(S.stored_rows(spark, sink))) == Counter(
         spark_rows(rows.distinct()))
 
 
@@ -77,7 +77,7 @@ def test_streamed_monthly_totals_route_late_rows_aside(spark, scratch):
     want = distinct.groupBy("ncodind", F.trunc("fecha", "month").alias("month")).agg(
         F.count_if("_ok").alias("on_time"), F.count_if(~F.col("_ok")).alias("late"),
         F.sum(F.when(F.col("_ok"), F.col("nvalor"))).alias("total_value"))
-    got = spark.read.parquet(S.latest_committed(spark, totals))
+    got = S.newest_totals(spark, totals)
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
     assert spark.read.parquet(late).count() == distinct.where(~F.col("_ok")).count()
 
@@ -86,20 +86,51 @@ def test_merge_resumes_after_a_stop_and_replays_idempotently(spark, scratch):
     ind = Indicators.from_folder(spark, data("odd"))
     root = os.path.join(scratch, "target")
     first_day = ind.rows.agg(F.min(F.to_date("loaded_at"))).first()[0]
-    # stop after the first 200 days, then resume from the newest committed version
-    merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root, days_per_commit=60,
-                     until=first_day + dt.timedelta(days=200), compact_at_end=False)
-    done = merge.committed_through(spark, root)
-    assert done is not None and done <= first_day + dt.timedelta(days=200)
-    partial = merge.merged_target(spark, root)
+    # merge the first 200 days, then the rest in a second run
+    done = first_day + dt.timedelta(days=200)
+    partial = merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root, until=done, compact_at_end=False)
     want_partial = rules.resolve_indicator_rules(
         latest_versions(ind.rows.where(F.to_date("loaded_at") <= F.lit(done)), "row_id",
                         "loaded_at"), ind.rules, ind.indicators)
     assert Counter(spark_rows(partial)) == Counter(spark_rows(want_partial))
-    got = merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root, days_per_commit=90)
+    got = merge.merge_days(spark, ind.rows, ind.rules, ind.indicators, root)
     want = rules.resolve_indicator_rules(latest_versions(ind.rows, "row_id", "loaded_at"),
                                          ind.rules, ind.indicators)
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
     replayed = merge.merge_batch(got, rules.resolve_indicator_rules(ind.rows, ind.rules,
                                                                     ind.indicators))
     assert Counter(spark_rows(replayed)) == Counter(spark_rows(got))
+
+
+def test_rows_landing_on_a_merged_day_are_merged_by_the_next_run(spark, scratch):
+    ind = Indicators.from_folder(spark, data("sf0.001"))
+    rows = ind.rows.where("row_id is not null").dropDuplicates(["row_id"]).limit(60)
+    spread = rows.withColumn("loaded_at", F.timestamp_seconds(
+        F.lit(1_700_000_000) + F.pmod("row_id", F.lit(3)) * 86_400)).persist()
+    morning, root = spread.where(F.pmod(F.xxhash64("row_id"), F.lit(2)) == 0), os.path.join(scratch, "target")
+    first = merge.merge_days(spark, morning, ind.rules, ind.indicators, root)
+    assert first.count() == morning.count() < spread.count()
+    for _ in range(2):  # the second run has nothing to do
+        got = merge.merge_days(spark, spread, ind.rules, ind.indicators, root)
+        assert Counter(spark_rows(got.select(*spread.columns))) == Counter(spark_rows(spread))
+
+
+def test_rows_weeks_out_of_order_are_kept_once(spark, scratch):
+    rows = Indicators.from_folder(spark, data("sf0.001")).rows.dropDuplicates(["row_id"]).limit(4)
+    days = F.col("row_id") * 0
+    newest = rows.withColumn("loaded_at", F.timestamp_seconds(F.lit(1_760_000_000) + days))
+    older = rows.withColumn("loaded_at", F.timestamp_seconds(F.lit(1_757_000_000) + days))
+    src = os.path.join(scratch, "src")
+    for part in (newest, older, older.limit(2), newest):
+        part.coalesce(1).write.mode("append").parquet(src)
+    want = Counter(spark_rows(newest.union(older)))
+    for name, start in (("a", lambda s, r: S.dedup_resends(s, r, r + "-ckpt")),
+                        ("b", lambda s, r: S.monthly_totals(s, r, r + "-late", r + "-ckpt"))):
+        root = os.path.join(scratch, name)
+        query = start(S.read_realizations(spark, src, rows.schema, 1), root)
+        query.processAllAvailable()
+        query.stop()
+        got = S.stored_rows(spark, root if name == "a" else f"{root}/rows")
+        assert Counter(spark_rows(got)) == want
+    totals = S.newest_totals(spark, root).agg(F.sum(F.col("on_time") + F.col("late"))).first()[0]
+    assert totals == 8

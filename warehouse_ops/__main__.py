@@ -32,7 +32,7 @@ def main(argv=None) -> None:
     spark = build_session(app_name=f"warehouse_ops {args.job}",
                           shuffle_partitions=args.shuffle_partitions)
     result = getattr(queries, f"run_{args.job}")(spark, args.tables_folder)
-    rows = replace_path(result, args.output_path, args.format)
+    rows = replace_path(result, args.output_path, args.format, sources=[args.tables_folder])
     print(f"{args.job}: {rows} rows written to {args.output_path}")
 
 

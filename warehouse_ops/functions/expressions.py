@@ -20,11 +20,6 @@ def size_kib(pages: str, page_size: str) -> Column:
     return F.expr(f"CAST(({pages}) AS BIGINT) * CAST(({page_size}) AS BIGINT) div {KIB}")
 
 
-def presence_flag(column: Column) -> Column:
-    """0 for NULL, otherwise 1."""
-    return column.isNotNull().cast("int")
-
-
 def any_flag(*flags: Column) -> Column:
     """True when the 0/1 flags sum to at least one."""
     return reduce(add, flags) >= 1

@@ -3,9 +3,9 @@
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014): alternate
 two local rewrites of the edge set until it stops changing; the result is a set of
 stars whose centre is the smallest node of each component. Each round is a few
-joins and grouped minimums (partial aggregation, so hub nodes with huge degree stay
-balanced), and the number of rounds grows with the logarithm of the graph size, not
-its diameter. Every round's edge set is materialized on shared storage to cut lineage.
+joins with grouped minimums. Those are stored before they are joined: against a plain
+table, adaptive execution can split the edges of a hub over several tasks. The number
+of rounds grows with the logarithm of the graph size, not its diameter. Every round's edge set is materialized on shared storage to cut lineage.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = _both_ways(edges)
-    mins = both.groupBy("x").agg(F.min("y").alias("_my"))
+    mins = cut_lineage(both.groupBy("x").agg(F.min("y").alias("_my")), "minimums")
     centre = F.least(F.col("x"), F.col("_my"))
     return (both.where(F.col("y") > F.col("x")).join(mins, "x")
             .select(F.col("y").alias("a"), centre.alias("b")).distinct())
@@ -31,7 +31,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = _both_ways(edges).where(F.col("y") < F.col("x"))
-    mins = down.groupBy("x").agg(F.min("y").alias("_my"))
+    mins = cut_lineage(down.groupBy("x").agg(F.min("y").alias("_my")), "minimums")
     moved = (down.join(mins, "x").where(F.col("y") != F.col("_my"))
              .select(F.col("y").alias("a"), F.col("_my").alias("b")))
     return moved.unionByName(mins.select(F.col("x").alias("a"), F.col("_my").alias("b"))).distinct()

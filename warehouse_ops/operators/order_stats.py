@@ -1,71 +1,22 @@
-"""Exact per-group medians that stay correct and balanced when one group holds most rows.
-
-Spark's exact ``median`` aggregate keeps a group's distinct values in one task's
-memory, which is fine for groups up to a bounded size. Groups above that bound are
-handled without gathering them: their rows are globally sorted by (group, value)
-with range partitioning, which splits a large group over many tasks. Each row's
-global rank is its position within its partition plus the sizes of all earlier
-partitions (one small count per partition). A group's rows then hold consecutive
-ranks, so its middle rows are found by an equi-join on rank.
-"""
+"""Exact per-group medians that stay balanced when one group, or one value, holds most rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-from .relational import bounded_broadcast
-
-
-def global_ranks(df: DataFrame, group: str, value: str) -> DataFrame:
-    """``(group, value, _rank)`` with ``_rank`` the 0-based position in (group, value) order."""
-    spark = df.sparkSession
-    ordered = (df.select(group, value).orderBy(group, value)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
-    # Materialize once so the partition ids and positions are fixed for both uses below.
-    fixed = cut_lineage(ordered, "ranks")
-    sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, running = [], 0
-    for row in sorted(sizes, key=lambda r: r["_pid"]):
-        offsets.append((row["_pid"], running))
-        running += row["_n"]
-    # One row per partition: the bound on this broadcast is the partition count.
-    offs = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _off long")
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return fixed.join(F.broadcast(offs), "_pid").select(
-        group, value, (F.col("_off") + local).alias("_rank"))
-
 
-# Groups with at most this many values use the in-memory exact median aggregate.
-DEFAULT_IN_MEMORY_GROUP_ROWS = 1_000_000
-
-
-def group_medians(df: DataFrame, group: str, value: str,
-                  max_group_rows: int = DEFAULT_IN_MEMORY_GROUP_ROWS) -> DataFrame:
+def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
     """``(group, n, median)`` over non-NULL values; an even count averages the two middle values.
 
-    Groups of at most ``max_group_rows`` values use ``median`` (exact, linear
-    interpolation between the two middle ranks); larger groups, of which there are at
-    most ``rows / max_group_rows``, use ranks from a global range sort.
+    Rows are first counted per distinct value (partial aggregation, so a value that repeats
+    very often is one row from then on); running counts over the distinct values then show
+    which ones hold the middle ranks.
     """
-    values = df.select(group, value).where(F.col(value).isNotNull())
-    sizes = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    # at most rows / max_group_rows keys, so the key list has a proven bound
-    large = sizes.where(F.col("_n") > max_group_rows).select(group)
-    small = (values.join(bounded_broadcast(large), group, "left_anti").groupBy(group)
-             .agg(F.count(F.lit(1)).alias("n"), F.median(value).alias("median")))
-    if large.isEmpty():
-        return small
-    return small.unionByName(_sorted_medians(values.join(bounded_broadcast(large), group,
-                                                         "left_semi"), group, value))
-
-
-def _sorted_medians(df: DataFrame, group: str, value: str) -> DataFrame:
-    ranked = global_ranks(df, group, value)
-    bounds = ranked.groupBy(group).agg(F.min("_rank").alias("_lo"), F.count(F.lit(1)).alias("n"))
-    targets = bounds.select(group, "n", F.explode(F.array_distinct(F.array(
-        F.col("_lo") + F.expr("(n - 1) div 2"), F.col("_lo") + F.expr("n div 2")))).alias("_rank"))
-    picked = ranked.join(bounded_broadcast(targets), [group, "_rank"])
-    return picked.groupBy(group, "n").agg(F.avg(value).alias("median"))
+    counts = (df.where(F.col(value).isNotNull()).groupBy(group, value)
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    upto = Window.partitionBy(group).orderBy(value)
+    ranked = counts.withColumns({"_upto": F.sum("_rows").over(upto),
+                                 "n": F.sum("_rows").over(Window.partitionBy(group))})
+    low, high = (F.min(F.when(F.col("_upto") > F.expr(rank), F.col(value))) for rank in ("(n - 1) div 2", "n div 2"))
+    return ranked.groupBy(group, "n").agg(((low + high) / 2).alias("median"))

@@ -6,8 +6,6 @@ inside whole-stage code generation and lets Catalyst prune and push down.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +28,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """SQL ``UNION``: positional union that removes duplicates within and across inputs."""
-    return reduce(DataFrame.union, dfs).distinct()
-
-
 def anti_join_not_in(left: DataFrame, right: DataFrame, key: str,
                      value: str, right_value: str) -> DataFrame:
     """Rows of ``left`` where ``value NOT IN (right_value of right rows with the same key)``.
@@ -51,18 +44,15 @@ def anti_join_not_in(left: DataFrame, right: DataFrame, key: str,
 def latest_versions(df: DataFrame, key, version: str) -> DataFrame:
     """One row per ``key`` (a column name or a list of them): the row with the greatest ``version``.
 
-    Rows sharing key and version must be identical. The newest version per key is a
-    fixed-width hash aggregation (partial on the map side, so a key holding a large
-    share of rows costs no more than any other); the rows are joined back to it and
-    exact copies collapse in a ``distinct`` that reuses the join's partitioning.
+    Rows sharing key and version must be identical. The row is one maximum over
+    ``(version, other columns)`` per key: a single scan and a single shuffle, and each task
+    sends one row per key at most, so a key holding a large share of rows costs no more than
+    any other.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    newest = df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(
-        F.max(version).alias("_newest"))
-    cond = F.col(version).eqNullSafe(F.col("_newest"))
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_key{i}"))
-    return df.join(newest, cond).select(*df.columns).distinct()
+    others = [c for c in df.columns if c != version and c not in keys]
+    newest = df.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_newest"))
+    return newest.select(*[c if c in keys else F.col("_newest")[c].alias(c) for c in df.columns])
 
 
 def mark_copies(df: DataFrame, status_col: str, first: str, rest: str,

@@ -1,22 +1,15 @@
 """Incremental merge of arriving realizations into a resolved target keyed by ``row_id``.
 
-Batches are calendar days (UTC) of ``loaded_at``. A batch row replaces the stored
-row of its ``row_id`` when its ``loaded_at`` is later, and a new ``row_id`` is
-inserted; within a batch only the latest version of each ``row_id`` counts. Stored
-rows carry the rule-resolution labels.
-
-Storage is merge-on-read, so a commit costs the size of its batch, not of the target:
-
-* ``delta/through=<day>/`` holds one commit of one or more days: each day's latest
-  labelled version per key, tagged with its ``batch_day``. Its ``_SUCCESS`` marker is
-  the commit.
-* ``base/through=<day>/`` holds a compacted snapshot of everything merged through
-  ``<day>``; deltas up to that day are then ignored.
-
-The current target is the latest version per key over the newest base and the later
-deltas. Resuming finds the newest committed day and merges from the next one.
-Replaying a batch cannot change the target, because an equal ``loaded_at`` never
-replaces a row (equal versions are identical, labels included).
+Batches are calendar days (UTC) of ``loaded_at``. A batch row replaces the stored row of
+its ``row_id`` when its ``loaded_at`` is later, and a new ``row_id`` is inserted. Stored rows
+carry the rule-resolution labels.
+
+A run writes the latest version per key of each pending day, partitioned by day, as one
+commit under ``days/``, and then notes how many source rows each of those days had under
+``counts/``. A day is pending while its row count differs from the noted one, so rows that
+land on a day merged long ago are picked up by the next run. Merging a day again changes
+nothing, because an equal ``loaded_at`` never replaces a row. ``base/`` holds compacted
+snapshots; the target is the latest version per key over the newest one and later commits.
 """
 
 from __future__ import annotations
@@ -27,100 +20,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import utc_date
-from ..operators.relational import latest_versions
-from ..session import cut_lineage
-from ..sinks.paths import fs_path
+from ..operators.relational import bounded_broadcast, latest_versions
+from ..sinks.commits import commit_folder, committed, read_commits
 from .rules import resolve_indicator_rules
 
-PREFIX = "through="
-
-
-def _committed(spark: SparkSession, folder: str) -> list[str]:
-    """Days (ISO text) of the committed ``through=<day>`` folders under ``folder``, ascending."""
-    fs, root = fs_path(spark, folder)
-    if not fs.exists(root):
-        return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PREFIX) and fs.exists(
-                status.getPath().suffix("/_SUCCESS")):
-            days.append(name[len(PREFIX):])
-    return sorted(days)
-
-
-def committed_through(spark: SparkSession, target_root: str) -> dt.date | None:
-    """The last day merged into the target, if any."""
-    days = _committed(spark, f"{target_root}/base") + _committed(spark, f"{target_root}/delta")
-    return dt.date.fromisoformat(max(days)) if days else None
-
 
 def merged_target(spark: SparkSession, target_root: str) -> DataFrame:
-    """The current target: latest version per ``row_id`` over the newest base and later deltas."""
-    bases = _committed(spark, f"{target_root}/base")
-    paths = [f"{target_root}/base/{PREFIX}{bases[-1]}"] if bases else []
-    paths += [f"{target_root}/delta/{PREFIX}{d}" for d in _committed(spark, f"{target_root}/delta")
-              if not bases or d > bases[-1]]
-    if not paths:
+    """The current target: latest version per ``row_id`` over the newest base and later commits."""
+    bases = committed(spark, f"{target_root}/base")
+    later = [n for n in committed(spark, f"{target_root}/days") if not bases or n > bases[-1]]
+    base = read_commits(spark, f"{target_root}/base", bases[-1:])
+    days = read_commits(spark, f"{target_root}/days", later)
+    if base is None and days is None:
         raise ValueError(f"nothing merged into {target_root} yet")
-    base = spark.read.parquet(paths[0]) if bases else None
-    deltas = paths[1:] if bases else paths
-    if not deltas:
+    if days is None:
         return base
-    rows = spark.read.parquet(*deltas).drop("batch_day")
-    if base is not None:
-        rows = base.unionByName(rows)
-    return latest_versions(rows, "row_id", "loaded_at")
+    return merge_batch(base, days.drop("batch_day"))
 
 
 def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The target after merging one labelled batch: the latest version per ``row_id``.
-
-    Taking the latest version is associative, so reducing the union of stored and
-    arriving rows once equals deduplicating the batch first and then replacing older
-    stored rows: one aggregation with map-side partial reduction and one shuffle on
-    ``row_id``.
-    """
-    rows = batch if target is None else target.unionByName(batch)
-    return latest_versions(rows, "row_id", "loaded_at")
+    """The target after merging labelled rows: the latest version per ``row_id``."""
+    return latest_versions(batch if target is None else target.unionByName(batch), "row_id", "loaded_at")
 
 
-def compact(spark: SparkSession, target_root: str) -> str:
-    """Write the current target as a new base snapshot; returns its path."""
-    through = committed_through(spark, target_root)
-    path = f"{target_root}/base/{PREFIX}{through.isoformat()}"
-    if through.isoformat() not in _committed(spark, f"{target_root}/base"):
-        merged_target(spark, target_root).write.mode("overwrite").parquet(path)
-    return path
+def pending_days(rows: DataFrame, target_root: str, until: dt.date | None = None) -> DataFrame:
+    """``(batch_day, source_rows)`` of the days whose source rows aren't all merged yet."""
+    spark = rows.sparkSession
+    days = rows.groupBy(utc_date("loaded_at").alias("batch_day")).agg(F.count(F.lit(1)).alias("source_rows"))
+    if until is not None:
+        days = days.where(F.col("batch_day") <= F.lit(until))
+    noted = [spark.read.parquet(commit_folder(f"{target_root}/counts", n)).withColumn("commit", F.lit(n))
+             for n in committed(spark, f"{target_root}/counts")]
+    if not noted:
+        return days
+    seen = noted[0]
+    for more in noted[1:]:
+        seen = seen.unionByName(more)
+    seen = seen.groupBy("batch_day").agg(F.max_by("source_rows", "commit").alias("merged_rows"))
+    same = days["batch_day"].eqNullSafe(seen["batch_day"]) & (days["source_rows"] == seen["merged_rows"])
+    return days.join(seen, same, "left_anti")
 
 
 def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicators: DataFrame,
-               target_root: str, days_per_commit: int = 1, until: dt.date | None = None,
-               compact_at_end: bool = True) -> DataFrame:
-    """Merge every unmerged day of ``rows`` into the target, ascending; returns the target.
+               target_root: str, until: dt.date | None = None, compact_at_end: bool = True) -> DataFrame:
+    """Merge every pending day of ``rows``, up to ``until``, into the target; returns the target.
 
-    Labels depend only on a row and the static rules, so the pending rows are labelled
-    once and materialized. Each day is its own batch, reduced to its latest version
-    per key; a commit writes ``days_per_commit`` consecutive days (one by default) in
-    one job. After a stop the next call resumes at the first
-    day after the last commit. With ``compact_at_end`` the run ends by folding the
-    deltas into a new base.
+    Each day is reduced to its latest version per key on its own. A run that stops before its
+    commit leaves the target as it was. With ``compact_at_end`` the run folds all commits into
+    a new base.
     """
-    last = committed_through(spark, target_root)
+    number = max([-1, *committed(spark, f"{target_root}/days")]) + 1
+    # one row per calendar day, fixed before the merge so that later arrivals stay pending
+    counts = f"{target_root}/pending"
+    pending_days(rows, target_root, until).coalesce(1).write.mode("overwrite").parquet(commit_folder(counts, number))
+    days = spark.read.parquet(commit_folder(counts, number))
+    if days.isEmpty():
+        return merged_target(spark, target_root)
     day = utc_date("loaded_at")
-    pending = rows if last is None else rows.where(day > F.lit(last))
-    if until is not None:
-        pending = pending.where(day <= F.lit(until))
-    labelled = cut_lineage(resolve_indicator_rules(pending, rules, indicators)
-                           .withColumn("_day", day), "merge_batches")
-    # one row per calendar day, so the list of days is small
-    days = sorted(r["_day"] for r in labelled.select("_day").distinct().collect())
-    for i in range(0, len(days), days_per_commit):
-        group = days[i:i + days_per_commit]
-        batches = (labelled.where(F.col("_day").between(F.lit(group[0]), F.lit(group[-1])))
-                   .withColumnRenamed("_day", "batch_day"))
-        latest_versions(batches, ["row_id", "batch_day"], "loaded_at").write.mode(
-            "overwrite").parquet(f"{target_root}/delta/{PREFIX}{group[-1].isoformat()}")
-    if compact_at_end and committed_through(spark, target_root) is not None:
-        return spark.read.parquet(compact(spark, target_root))
+    arrived = rows.join(bounded_broadcast(days.select("batch_day")), day.eqNullSafe(F.col("batch_day")), "left_semi")
+    labelled = resolve_indicator_rules(arrived, rules, indicators).withColumn("batch_day", day)
+    (latest_versions(labelled, ["row_id", "batch_day"], "loaded_at").repartition("batch_day", F.pmod("row_id", F.lit(8)))
+     .write.mode("overwrite").partitionBy("batch_day").parquet(commit_folder(f"{target_root}/days", number)))
+    days.write.mode("overwrite").parquet(commit_folder(f"{target_root}/counts", number))
+    if compact_at_end:
+        merged_target(spark, target_root).write.mode("overwrite").parquet(commit_folder(f"{target_root}/base", number))
     return merged_target(spark, target_root)

@@ -56,9 +56,10 @@ def approx_codes_per_indicator(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     exactly from their distinct (indicator, code) pairs.
     """
     known = rows.where(F.col("ncodind").isNotNull())
-    est = known.groupBy("ncodind").agg(
+    # one row per indicator, stored so that the size check and the joins don't aggregate again
+    est = cut_lineage(known.groupBy("ncodind").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("ncodnivel5", rsd).alias("_est"))
+        F.approx_count_distinct("ncodnivel5", rsd).alias("_est")), "code_estimates")
     small = bounded_broadcast(est.where(F.col("_est") < EXACT_BELOW_ESTIMATE).select("ncodind"))
     exact = (known.where(F.col("ncodnivel5").isNotNull()).join(small, "ncodind", "left_semi")
              .select("ncodind", "ncodnivel5").distinct()
@@ -84,58 +85,33 @@ def approx_value_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 
 def _parent_links(rows: DataFrame, levels=LEVELS) -> DataFrame:
-    links = [rows.select(F.lit(k + 1).alias("level"), F.col(levels[k]).alias("code"),
-                         F.col(levels[k - 1]).alias("parent"))
-             for k in range(1, len(levels))]
-    return (reduce(DataFrame.unionByName, links)
-            .where(F.col("code").isNotNull() & F.col("parent").isNotNull()).distinct())
+    """Distinct ``(level, code, parent)`` of all levels, from one scan; the top level has no parent."""
+    links = F.array(*[F.struct(F.lit(k + 1).alias("level"), F.col(code).alias("code"),
+                               (F.col(levels[k - 1]) if k else F.lit(None).cast("long")).alias("parent"))
+                      for k, code in enumerate(levels)])
+    return rows.select(F.inline(links)).where(F.col("code").isNotNull()).distinct()
 
 
 def hierarchy_multi_parent(rows: DataFrame) -> DataFrame:
     """Codes of levels 2-5 that appear under two or more distinct parent codes."""
-    return (_parent_links(rows).groupBy("level", "code")
+    return (_parent_links(rows).where(F.col("parent").isNotNull()).groupBy("level", "code")
             .agg(F.count(F.lit(1)).alias("parents"),
                  F.sort_array(F.collect_list("parent")).alias("parent_codes"))
             .where(F.col("parents") >= 2)
             .select(F.col("level").cast("int"), "code", "parents", "parent_codes"))
 
 
-# Nodes pack as level * 2**60 + code when every code lies in [0, 2**60); five levels fit in 63 bits.
-CODE_BITS = 60
-
-
 def hierarchy_components(rows: DataFrame, levels=LEVELS) -> DataFrame:
     """Every (level, code) node with the smallest node of its connected sub-hierarchy.
 
-    Nodes are packed into one order-preserving 64-bit integer when the codes allow
-    (checked with one scalar aggregate), which makes every join and minimum a
-    fixed-width operation; otherwise they stay (level, code) structs.
+    The realizations are read once; everything after works on their distinct links.
     """
-    bounds = rows.agg(F.least(*[F.min(c) for c in levels]).alias("lo"),
-                      F.greatest(*[F.max(c) for c in levels]).alias("hi")).first()
-    packed = bounds["lo"] is None or (bounds["lo"] >= 0 and bounds["hi"] < (1 << CODE_BITS))
-
-    def node(k):
-        if packed:
-            return F.lit(k).cast("long") * F.lit(1 << CODE_BITS) + F.col(levels[k - 1])
-        return F.struct(F.lit(k).cast("int").alias("level"), F.col(levels[k - 1]).alias("code"))
-
-    nodes = reduce(DataFrame.unionByName, [
-        rows.where(F.col(levels[k - 1]).isNotNull()).select(node(k).alias("node"))
-        for k in range(1, len(levels) + 1)]).distinct()
-    edges = reduce(DataFrame.unionByName, [
-        rows.where(F.col(levels[k - 1]).isNotNull() & F.col(levels[k]).isNotNull())
-        .select(node(k).alias("a"), node(k + 1).alias("b"))
-        for k in range(1, len(levels))]).distinct()
-    comp = connected_components(nodes, edges)
-    if packed:
-        mask = F.lit((1 << CODE_BITS) - 1)
-        return comp.select(F.shiftright("node", CODE_BITS).cast("int").alias("level"),
-                           F.col("node").bitwiseAND(mask).alias("code"),
-                           F.shiftright("component", CODE_BITS).cast("int").alias("comp_level"),
-                           F.col("component").bitwiseAND(mask).alias("comp_code"))
-    return comp.select(F.col("node.level").alias("level"), F.col("node.code").alias("code"),
-                       F.col("component.level").alias("comp_level"),
+    links = cut_lineage(_parent_links(rows, levels), "hierarchy_links")
+    node = F.struct(F.col("level").cast("int").alias("level"), "code")
+    above = F.struct((F.col("level") - 1).cast("int").alias("level"), F.col("parent").alias("code"))
+    edges = links.where(F.col("parent").isNotNull()).select(above.alias("a"), node.alias("b"))
+    comp = connected_components(links.select(node.alias("node")).distinct(), edges)
+    return comp.select("node.level", "node.code", F.col("component.level").alias("comp_level"),
                        F.col("component.code").alias("comp_code"))
 
 
@@ -147,11 +123,13 @@ def indicator_value_outliers(rows: DataFrame) -> DataFrame:
     """
     # every median pass reads the latest versions, so they are materialized once
     latest = cut_lineage(_latest_valued(rows).select("row_id", "ncodind", "nvalor"), "outliers")
-    med = group_medians(latest, "ncodind", "nvalor").select(
-        "ncodind", F.col("median").alias("median_value"))
+    # one row per indicator, stored so that size checks and joins don't compute it again
+    med = cut_lineage(group_medians(latest, "ncodind", "nvalor").select(
+        "ncodind", F.col("median").alias("median_value")), "medians")
     dev = latest.join(bounded_broadcast(med), "ncodind").withColumn(
         "_dev", F.abs(F.col("nvalor") - F.col("median_value")))
-    mad = group_medians(dev, "ncodind", "_dev").select("ncodind", F.col("median").alias("_mad"))
+    mad = cut_lineage(group_medians(dev, "ncodind", "_dev").select(
+        "ncodind", F.col("median").alias("_mad")), "deviations")
     scored = (dev.join(bounded_broadcast(mad), "ncodind").where(F.col("_mad") > 0)
               .withColumn("score", F.col("_dev") / (F.lit(MAD_SCALE) * F.col("_mad"))))
     return scored.where(F.col("score") > OUTLIER_SCORE).select(

@@ -79,39 +79,16 @@ def _join_level_flags(rows: DataFrame, bits: DataFrame, levels) -> DataFrame:
     return out
 
 
-def used_codes(rows: DataFrame, levels=LEVELS) -> DataFrame:
-    """Distinct ``(level, ncodind, ncodnivel)`` occurring in the rows (partial aggregation)."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.col(c).alias("ncodnivel"))
-                                for k, c in enumerate(levels, 1)]))
-    return (rows.select("ncodind", pairs.alias("_u"))
-            .select(F.col("_u.level").alias("level"), "ncodind", F.col("_u.ncodnivel").alias("ncodnivel"))
-            .where(F.col("ncodind").isNotNull() & F.col("ncodnivel").isNotNull()).distinct())
-
-
 def with_level_flags(rows: DataFrame, rules: DataFrame, levels=LEVELS,
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``rows`` plus ``v_NivK_I`` and ``v_NivK_E`` (0/1) for every level column; rows are kept once each.
 
-    A reduced rule table under the broadcast bound is broadcast to the per-level joins
-    (one broadcast, reused by all five) and the rows are never shuffled. A larger table
-    is first restricted, level by level, to the (indicator, code) pairs that occur at
-    that level; each restricted set under the bound is broadcast, and only levels whose
-    matching rules exceed it are joined with a shuffle of the rows (adaptive execution
-    splits hot keys there).
+    The reduced rules are stored once and joined per level. Up to the bound they are
+    broadcast and the rows aren't shuffled; beyond it, adaptive execution can split an indicator
+    that holds most rows, because the other side of the join is a plain table.
     """
-    bits = rule_bits(rules)
-    small = bounded_broadcast(bits, max_broadcast_rows)
-    if small is not bits or rows.isStreaming:
-        flagged = _join_level_flags(rows, small, levels)
-    else:
-        used = cut_lineage(used_codes(rows, levels), "used_codes")
-        flagged = rows
-        for k, level in enumerate(levels, 1):
-            level_bits = bits.join(used.where(F.col("level") == k).drop("level"),
-                                   ["ncodind", "ncodnivel"], "left_semi")
-            flagged = _join_level(flagged, bounded_broadcast(level_bits, max_broadcast_rows),
-                                  k, level)
-    return flagged.select(*rows.columns, *include_flags(levels), *exclude_flags(levels))
+    bits = bounded_broadcast(cut_lineage(rule_bits(rules), "rule_bits"), max_broadcast_rows)
+    return _join_level_flags(rows, bits, levels).select(*rows.columns, *include_flags(levels), *exclude_flags(levels))
 
 
 def with_include_mode(rows: DataFrame, indicators: DataFrame,
@@ -268,9 +245,9 @@ def rule_table_conflicts(rows: DataFrame, rules: DataFrame) -> DataFrame:
     Exclusion wins on every such row, so the include rule is dead for those rows;
     ``affected_rows`` counts rows carrying the code at any level (each row once).
     """
-    both = rule_bits(rules).where((F.col("inc") == 1) & (F.col("exc") == 1)).select(
-        "ncodind", "ncodnivel")
-    counts = rule_match_counts(rows, rules.where(F.col("flag") == INCLUDE)).select(
+    both = cut_lineage(rule_bits(rules).where((F.col("inc") == 1) & (F.col("exc") == 1)).select(
+        "ncodind", "ncodnivel"), "rule_conflicts")
+    counts = rule_match_counts(rows, both.withColumn("flag", F.lit(INCLUDE))).select(
         "ncodind", "ncodnivel", F.col("matched_rows").alias("affected_rows"))
     return both.join(counts, ["ncodind", "ncodnivel"], "left").select(
         "ncodind", "ncodnivel",

@@ -19,8 +19,6 @@ from .sources.tables import ALL_TABLES, Catalog, Indicators, read_table
 
 # Rows per file when writing the realizations as evenly sized files.
 SIZED_FILE_MAX_ROWS = 250_000
-# Days merged per commit when backfilling the merge target from the whole history.
-BACKFILL_DAYS_PER_COMMIT = 92
 
 
 def _cat(spark: SparkSession, folder: str) -> Catalog:
@@ -245,8 +243,7 @@ def run_indicator_merge_upsert(spark, folder):
     """Merge the realizations day by day into a fresh target and return the final version."""
     i = _ind(spark, folder)
     root = new_work_folder(spark, "merge_target")
-    return merge.merge_days(spark, i.rows, i.rules, i.indicators, root,
-                            days_per_commit=BACKFILL_DAYS_PER_COMMIT)
+    return merge.merge_days(spark, i.rows, i.rules, i.indicators, root)
 
 
 # --- realization analytics ----------------------------------------------------------

@@ -1,13 +1,12 @@
 """Session helpers: a tuned session for command-line use, shared work folders and lineage cuts.
 
-Jobs never create their own session; callers pass one in. Work folders live on
-shared storage: the folder named by ``spark.checkpoint.dir`` when the cluster
-sets one, otherwise the SQL warehouse folder, which is shared by definition.
-Nothing here writes to a machine-local temporary folder.
+Jobs never create their own session; callers pass one in. Intermediate data goes to the folder
+named by ``spark.checkpoint.dir``, which the driver and all executors must share.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +40,15 @@ def build_session(master: str | None = None, app_name: str = "warehouse_ops",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder for intermediate data: ``spark.checkpoint.dir``, else the warehouse."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            folder = None
+    """The folder for intermediate data: ``spark.checkpoint.dir`` or the context's checkpoint folder.
+
+    Without either, a session on one machine uses its warehouse folder. On a cluster that
+    could be a folder of each executor's own, so it is refused.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
@@ -61,17 +61,9 @@ def new_work_folder(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialize ``df`` on shared storage and return a DataFrame reading it back.
 
-    Uses a reliable checkpoint when the context has a checkpoint folder, else writes a
-    Parquet copy under the shared work folder. Either survives the loss of executors,
-    unlike a local checkpoint.
+    The copy is Parquet in a fresh work folder: it survives the loss of executors, and readers
+    skip columns and row groups they don't need.
     """
-    spark = df.sparkSession
-    try:
-        has_dir = spark.sparkContext.getCheckpointDir() is not None
-    except Exception:
-        has_dir = False
-    if has_dir:
-        return df.checkpoint(eager=True)
-    path = new_work_folder(spark, label)
+    path = new_work_folder(df.sparkSession, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -112,23 +112,19 @@ def append_audit_row(spark: SparkSession, dataset: str, row_count: int,
         row.write.mode("append").parquet(log_path)
 
 
-def write_sized_files(df: DataFrame, path: str, max_rows: int, fmt: str = DEFAULT_FORMAT,
-                      max_tasks: int = 10_000) -> int:
-    """Write ``df`` as evenly sized files of at most ``max_rows`` rows; returns the task count.
-
-    The row count (a metadata read for Parquet sources) gives the number of files,
-    ``ceil(rows / max_rows)``. A round-robin repartition spreads rows evenly over at
-    most ``max_tasks`` tasks; when there are more files than tasks, each task holds
-    a whole number of full files' worth of rows and ``maxRecordsPerFile`` cuts them,
-    so the cap holds and files stay close to ``max_rows``.
+def write_sized_files(df: DataFrame, path: str, max_rows: int, fmt: str = DEFAULT_FORMAT) -> int:
+    """Write ``df`` as evenly sized files of at most ``max_rows`` rows; returns their number.
+
+    Rows are dealt to the files in turn by each input partition, which can leave a file one
+    row above the average for each of them; the number of files allows for that, so no file
+    is cut and none is left with a few rows. With more input partitions than half of
+    ``max_rows``, files are half full at least and the cap holds by cutting.
     """
-    n_rows = df.count()
-    n_files = max(1, math.ceil(n_rows / max_rows))
-    files_per_task = math.ceil(n_files / max_tasks)
-    tasks = max(1, math.ceil(n_files / files_per_task))
-    (df.repartition(tasks).write.format(fmt).mode("errorifexists")
+    slack = min(df.rdd.getNumPartitions(), max_rows // 2)
+    n_files = max(1, math.ceil(df.count() / (max_rows - slack)))
+    (df.repartition(n_files).write.format(fmt).mode("errorifexists")
      .option("maxRecordsPerFile", str(max_rows)).save(path))
-    return tasks
+    return n_files
 
 
 def compact_files(spark: SparkSession, source: str, target: str, fmt: str = DEFAULT_FORMAT,

@@ -1,13 +1,11 @@
-"""Streaming jobs over indicator realizations arriving as files in ``loaded_at`` order.
+"""Streaming jobs over indicator realizations arriving as files.
 
-Every job keeps its progress (and operator state) in a checkpoint folder and writes
-through an exactly-once sink, so a restarted query neither loses nor repeats rows:
+Every job keeps its progress in a checkpoint folder. Sinks that need more than appended rows
+write each micro-batch to a numbered folder, computed from earlier folders only, so a
+replayed batch writes the same rows again and a restart neither loses nor repeats any.
 
-* file sinks (``dedup_resends``, ``resolve_stream``) commit each micro-batch in their
-  own metadata log;
-* ``foreachBatch`` sinks (``upsert_latest``, ``monthly_totals``) write each batch's
-  result to a folder named after the batch id, computed only from the previous
-  committed folder, so a replayed batch rewrites the same folder with the same rows.
+Rows may arrive in any order and however late: re-sent copies are found by comparing a
+batch with the stored rows of the same ``loaded_at`` days, not by state that a watermark cuts.
 """
 
 from __future__ import annotations
@@ -17,15 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..functions.expressions import utc_midnight
+from ..functions.expressions import utc_date, utc_midnight
 from ..operators.relational import latest_versions
 from ..plans.rules import resolve_indicator_rules
-from ..sinks.paths import fs_path
+from ..sinks.commits import commit_folder, committed, read_commits
 
-BATCH_PREFIX = "batch="
-# Arrival-time watermark for deduplication state: copies of a row share loaded_at,
-# and the stream arrives in loaded_at order, so state older than this is released.
-DEFAULT_DEDUP_WATERMARK = "2 days"
+DAY = "arrival_day"
 
 
 def read_realizations(spark: SparkSession, folder: str, schema: StructType,
@@ -37,17 +32,33 @@ def read_realizations(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
-def without_resends(stream: DataFrame, watermark: str = DEFAULT_DEDUP_WATERMARK) -> DataFrame:
-    """Drop rows identical (all columns, NULL equal to NULL) to a row that already arrived."""
-    return stream.withWatermark("loaded_at", watermark).dropDuplicates(stream.columns)
+def _store_new_rows(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
+    """Store the distinct rows of a batch that no earlier batch stored; returns them."""
+    spark = batch.sparkSession
+    batch = batch.withColumn(DAY, F.coalesce(utc_date("loaded_at").cast("string"), F.lit("none")))
+    days = [r[0] for r in batch.select(DAY).distinct().collect()]  # one row per calendar day
+    earlier = read_commits(spark, sink, [n for n in committed(spark, sink) if n < batch_id])
+    # both sides are distinct and compared on all columns, NULL equal to NULL
+    fresh = batch.distinct() if earlier is None else batch.subtract(
+        earlier.where(F.col(DAY).isin(days)).select(*batch.columns))
+    path = commit_folder(sink, batch_id)
+    # sorted, so that a later batch skips the row groups of other days
+    fresh.sortWithinPartitions(DAY).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop(DAY)
+
+
+def dedup_resends(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Store each distinct arriving row once under ``sink``; ``stored_rows`` reads them."""
+    return (stream.writeStream.foreachBatch(lambda batch, n: _store_new_rows(batch, n, sink) and None)
+            .option("checkpointLocation", checkpoint).start())
 
 
-def dedup_resends(stream: DataFrame, sink: str, checkpoint: str,
-                  watermark: str = DEFAULT_DEDUP_WATERMARK) -> StreamingQuery:
-    """Append each distinct arriving row once to the Parquet sink ``sink``."""
-    return (without_resends(stream, watermark).writeStream.format("parquet")
-            .option("path", sink).option("checkpointLocation", checkpoint)
-            .outputMode("append").start())
+def stored_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """The rows that ``dedup_resends`` stored."""
+    rows = read_commits(spark, sink, committed(spark, sink))
+    if rows is None:
+        raise ValueError(f"no micro-batch committed under {sink} yet")
+    return rows.drop(DAY)
 
 
 def resolve_stream(stream: DataFrame, rules: DataFrame, indicators: DataFrame, sink: str,
@@ -62,71 +73,38 @@ def resolve_stream(stream: DataFrame, rules: DataFrame, indicators: DataFrame, s
             .option("checkpointLocation", checkpoint).outputMode("append").start())
 
 
-def _committed_batches(spark: SparkSession, root: str) -> list[int]:
-    fs, p = fs_path(spark, root)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(BATCH_PREFIX) and fs.exists(
-                st.getPath().suffix("/_SUCCESS")):
-            ids.append(int(name[len(BATCH_PREFIX):]))
-    return sorted(ids)
-
-
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH_PREFIX}{batch_id:010d}"
-
-
-def latest_committed(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest committed batch result under ``root``, if any."""
-    ids = _committed_batches(spark, root)
-    return _batch_folder(root, ids[-1]) if ids else None
-
-
-def _previous(spark: SparkSession, root: str, batch_id: int):
-    earlier = [i for i in _committed_batches(spark, root) if i < batch_id]
-    return spark.read.parquet(_batch_folder(root, earlier[-1])) if earlier else None
-
-
 def upsert_latest(stream: DataFrame, target_root: str, checkpoint: str,
                   compact_every: int = 50) -> StreamingQuery:
     """Keep the current version of every ``row_id`` (greatest ``loaded_at``) up to date.
 
-    Merge-on-read: each micro-batch writes the latest version per key of its own rows
-    to ``<target_root>/<batch id>``, so a batch costs its own size and a replay
-    rewrites the same folder. Every ``compact_every`` batches the batch also writes a
-    base snapshot (the table as of that batch) to ``<target_root>/base/<batch id>``,
-    so reads never reduce over more than ``compact_every`` folders. ``current_latest``
-    reads the table; older arrivals never win.
+    Each micro-batch stores the latest version per key of its own rows, so it costs its own
+    size. Every ``compact_every`` batches a snapshot of the table is written under ``base``,
+    which bounds how many folders ``current_latest`` reads. Older arrivals never win.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest_versions(batch, "row_id", "loaded_at").write.mode("overwrite").parquet(
-            _batch_folder(target_root, batch_id))
+            commit_folder(target_root, batch_id))
         if compact_every and (batch_id + 1) % compact_every == 0:
-            # the snapshot as of this batch, built from the base before it
             _table_as_of(spark, target_root, batch_id, batch_id - 1).write.mode(
-                "overwrite").parquet(_batch_folder(f"{target_root}/base", batch_id))
+                "overwrite").parquet(commit_folder(f"{target_root}/base", batch_id))
 
     return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
 
 
-def _table_as_of(spark: SparkSession, target_root: str, batch_id: int,
-                 newest_base: int) -> DataFrame:
+def _table_as_of(spark: SparkSession, target_root: str, batch_id: int, newest_base: int) -> DataFrame:
     """Latest version per key as of ``batch_id``, from the newest base up to ``newest_base``."""
-    bases = [i for i in _committed_batches(spark, f"{target_root}/base") if i <= newest_base]
-    folders = [_batch_folder(f"{target_root}/base", bases[-1])] if bases else []
-    folders += [_batch_folder(target_root, i) for i in _committed_batches(spark, target_root)
-                if (not bases or i > bases[-1]) and i <= batch_id]
-    return latest_versions(spark.read.parquet(*folders), "row_id", "loaded_at")
+    bases = [n for n in committed(spark, f"{target_root}/base") if n <= newest_base][-1:]
+    later = [n for n in committed(spark, target_root) if (not bases or n > bases[0]) and n <= batch_id]
+    rows = [f for f in (read_commits(spark, f"{target_root}/base", bases), read_commits(spark, target_root, later))
+            if f is not None]
+    return latest_versions(rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1]), "row_id", "loaded_at")
 
 
 def current_latest(spark: SparkSession, target_root: str) -> DataFrame:
     """The upserted table: the latest version per ``row_id`` over the newest base and later batches."""
-    batches = _committed_batches(spark, target_root)
+    batches = committed(spark, target_root)
     if not batches:
         raise ValueError(f"no micro-batch committed under {target_root} yet")
     return _table_as_of(spark, target_root, batches[-1], batches[-1])
@@ -139,35 +117,37 @@ def on_time(lateness_days: int) -> F.Column:
 
 
 def monthly_totals(stream: DataFrame, totals_root: str, late_root: str, checkpoint: str,
-                   lateness_days: int = 30,
-                   watermark: str = DEFAULT_DEDUP_WATERMARK) -> StreamingQuery:
+                   lateness_days: int = 30) -> StreamingQuery:
     """Per indicator and month: distinct on-time rows, distinct late rows and on-time value.
 
-    Late rows (arriving after their month closed plus the lateness) go to ``late_root``
-    and never into the totals. Totals are small (indicator x month), so each batch's
-    partial totals are added to the previous version.
+    Late rows (arriving after their month closed plus the lateness) go to ``late_root`` and
+    never into the totals. Totals are small (indicator x month), so each batch's partial
+    totals are added to the previous ones. ``newest_totals`` reads them.
     """
-    deduped = without_resends(stream, watermark).withColumn("_on_time", on_time(lateness_days))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            (batch.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite")
-             .parquet(_batch_folder(late_root, batch_id)))
-            part = batch.groupBy("ncodind", F.trunc("fecha", "month").alias("month")).agg(
-                F.count_if("_on_time").alias("on_time"),
-                F.count_if(~F.col("_on_time")).alias("late"),
-                F.sum(F.when(F.col("_on_time"), F.col("nvalor"))).alias("total_value"))
-            prev = _previous(spark, totals_root, batch_id)
-            rows = part if prev is None else prev.unionByName(part)
-            (rows.groupBy("ncodind", "month").agg(
-                F.sum("on_time").cast("bigint").alias("on_time"),
-                F.sum("late").cast("bigint").alias("late"),
-                F.sum("total_value").alias("total_value"))
-             .write.mode("overwrite").parquet(_batch_folder(totals_root, batch_id)))
-        finally:
-            batch.unpersist()
-
-    return (deduped.writeStream.foreachBatch(merge)
+        fresh = _store_new_rows(batch, batch_id, f"{totals_root}/rows").withColumn("_on_time", on_time(lateness_days))
+        fresh.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite").parquet(
+            commit_folder(late_root, batch_id))
+        part = fresh.groupBy("ncodind", F.trunc("fecha", "month").alias("month")).agg(
+            F.count_if("_on_time").alias("on_time"),
+            F.count_if(~F.col("_on_time")).alias("late"),
+            F.sum(F.when(F.col("_on_time"), F.col("nvalor"))).alias("total_value"))
+        before = read_commits(spark, totals_root, [n for n in committed(spark, totals_root) if n < batch_id][-1:])
+        rows = part if before is None else before.unionByName(part)
+        (rows.groupBy("ncodind", "month").agg(
+            F.sum("on_time").cast("bigint").alias("on_time"),
+            F.sum("late").cast("bigint").alias("late"),
+            F.sum("total_value").alias("total_value"))
+         .write.mode("overwrite").parquet(commit_folder(totals_root, batch_id)))
+
+    return (stream.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
+
+
+def newest_totals(spark: SparkSession, totals_root: str) -> DataFrame:
+    """The totals after the last finished micro-batch."""
+    rows = read_commits(spark, totals_root, committed(spark, totals_root)[-1:])
+    if rows is None:
+        raise ValueError(f"no micro-batch committed under {totals_root} yet")
+    return rows
