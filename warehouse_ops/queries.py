@@ -147,6 +147,15 @@ def run_orphan_fragments(spark, folder):
     return catalog.orphan_fragments(c.sysfragments, c.systables)
 
 
+def run_partition_reorg_candidates(spark, folder):
+    return catalog.partition_reorg_candidates(_cat(spark, folder))
+
+
+def run_table_schema_changes(spark, folder):
+    c = _cat(spark, folder)
+    return catalog.table_schema_changes(c.systables, c.syscolumns, read_table(spark, folder, "prev_systables"))
+
+
 # --- rule resolution ----------------------------------------------------------------
 
 def run_resolve_indicator_rules(spark, folder):
