@@ -23,6 +23,8 @@ from .words import hash_runs, slices, utf8
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
+#: Bytes of text encoded at once.
+SLICE_BYTES = 4_000_000
 #: Text pieces whose ids a worker remembers, at about 30 bytes each; then it starts anew.
 REMEMBERED_PIECES = 2_000_000
 
@@ -71,7 +73,8 @@ class Encoder:
         self._forget()
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        # the fast form leaves out character offsets
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _forget(self) -> None:
         self.hashes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -121,10 +124,11 @@ class Encoder:
         count = np.concatenate(counts).astype(np.int64)
         first = len(self.pool) + np.cumsum(count) - count
         self.pool = np.concatenate((self.pool, *ids))
-        merged = np.concatenate((self.hashes, hashes[plain], hashes[~plain]))
-        order = np.argsort(merged, kind="stable")
-        self.hashes = merged[order]
-        self.first, self.count = (np.concatenate(x)[order] for x in ((self.first, first), (self.count, count)))
+        new = np.concatenate((hashes[plain], hashes[~plain]))
+        order = np.argsort(new)
+        place = np.searchsorted(self.hashes, new[order])
+        self.hashes, self.first, self.count = (np.insert(old, place, more[order]) for old, more in (
+            (self.hashes, new), (self.first, first), (self.count, count)))
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -140,7 +144,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             data, offsets = utf8(batch["text"])
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE_BYTES):
                 ids, ends = encoder.encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], end_id)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(a, b - a), pa.array(np.full(b - a, shard, np.int32)),
