@@ -62,13 +62,18 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encode texts with a byte-level tokenizer file, remembering the ids of pieces seen before.
 
-    Pieces are looked up by a 64-bit hash of their bytes, all of a batch at once.
+    Pieces are looked up by a 64-bit hash of their bytes, all of a batch at once. The text of an
+    added token, such as an end mark, is a piece of its own and gets that token's id.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = sorted((t.content.encode() for t in added), key=len, reverse=True)
+        self.any_added = re.compile(b"|".join(map(re.escape, self.added)) or b"(?!)")
+        #: Whether a match depends on the characters around it.
+        self.in_context = any(t.single_word or t.lstrip or t.rstrip for t in added)
         self.line_end = self._ids("\n")
         self._forget()
 
@@ -80,9 +85,24 @@ class Encoder:
         self.hashes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.count, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
+    def _starts(self, data: np.ndarray, text: bytes, offsets: np.ndarray) -> np.ndarray:
+        """Where pieces begin; added tokens stay whole, and so do texts with one if its surroundings matter."""
+        starts = _pieces(data, offsets)
+        if not any(token in text for token in self.added):
+            return starts
+        begins = np.zeros(len(data) + 1, bool)
+        begins[starts] = True
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            for found in self.any_added.finditer(text, a, b):
+                first, last = (a, b) if self.in_context else found.span()
+                begins[first + 1:last] = False
+                begins[[first, last]] = True
+        return np.flatnonzero(begins[:-1])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts in ``data``, ``end`` after each, and the offsets of the texts' ids."""
-        starts = _pieces(data, offsets)
+        text = data.tobytes()
+        starts = self._starts(data, text, offsets)
         if not len(starts):
             return np.full(len(offsets) - 1, end, np.int32), np.arange(len(offsets))
         found, example, at = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
@@ -92,7 +112,6 @@ class Encoder:
                 self._forget()
                 known[:] = False
             ends = np.append(starts[1:], len(data))
-            text = data.tobytes()
             new = example[~known]
             self._learn(found[~known], [text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
         place = np.searchsorted(self.hashes, found)[at]
@@ -110,7 +129,8 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces, many at a time as lines: a line end after a piece is always a token."""
-        plain = np.fromiter((_LINE.fullmatch(p) is not None for p in pieces), bool, len(pieces))
+        plain = np.fromiter((_LINE.fullmatch(p) is not None and not (self.in_context and self.any_added.search(p.encode()))
+                             for p in pieces), bool, len(pieces))
         lines = [p for p, is_line in zip(pieces, plain) if is_line]
         ids, counts = [], []
         for at in range(0, len(lines), 20_000):
