@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_folder
 from ..sources.tables import read_table
-from . import decontaminate, language, lines, mixing, passages, perplexity, quality, similarity, tokens, warc
+from . import (decontaminate, divergence, infill, language, lines, mixing, passages, perplexity, quality, search, similarity,
+               tokens, warc)
 from .words import word_count
 
 
@@ -93,3 +94,22 @@ def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that stand out in each source."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def run_vector_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth of them, by integer inner product."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), search.scaled(F.col("embedding"), 64).alias("vector"))
+    return search.best_matches(vectors.where(F.col("id") % 20 == 0), vectors)
+
+
+def run_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with hashes of the output and of the text restored from it."""
+    made = infill.infill_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
