@@ -61,7 +61,7 @@ def test_source_audit_with_small_pieces_and_a_full_bit_table(spark, monkeypatch)
     whole = b"Some words 'cut' anywhere, even a-long-one"
     for size in (1, 3, 7):
         monkeypatch.setattr(divergence, "PIECE_BYTES", size)
-        assert sum(divergence._terms(whole), []) == divergence.TERM.findall(whole.lower())
+        assert sum(divergence._terms(whole), []) == [t.encode() for t in TERM.findall(whole.decode().lower())]
     docs = spark.createDataFrame(rows, "lang string, source string, text string")
     common = {tuple(r) for r in divergence.count_common_terms(docs.na.fill(""), prefix_bytes=()).select("lang", "term", "uses").collect()}
     for lengths in ((1,), (2, 3, 5), (4, 8, 16)):

@@ -13,11 +13,11 @@ result is exact for any size of the vocabulary.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from ..operators.relational import bounded_broadcast
 from .storage import stored
 
-#: Letters A to Z and everything beyond ASCII; ASCII letters are lower-cased first.
-TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Terms are letters A to Z, lower-cased, and bytes beyond ASCII; all other bytes separate them.
+LETTERS = bytes(k if k > 127 or chr(k).isalpha() else 32 for k in range(256)).lower()
 #: Bytes of the prefixes that are counted before the whole terms.
-PREFIX_BYTES = (4, 8, 16)
+PREFIX_BYTES = (8, 16)
 #: Size of the bit table, and the bits that one row of it holds.
 TABLE_BITS, ROW_BITS = 1 << 26, 1 << 15
 #: A task passes its counts on when it holds this many, which bounds its memory.
@@ -41,21 +41,19 @@ WHOLE = 1_000_000_000
 
 def _terms(text: bytes) -> Iterator[list[bytes]]:
     """The terms of ``text``, in lists that each cover one piece of it."""
-    text, start = text.lower(), 0
+    text, start = text.translate(LETTERS), 0
     while start < len(text):
-        end = start + PIECE_BYTES
-        if end < len(text) and (term := TERM.match(text, end)):
-            end = term.end()  # the piece ends with the term that crosses its end
-        yield TERM.findall(text, start, end)
+        end = text.find(b" ", start + PIECE_BYTES)  # no term crosses the end of a piece
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
         start = end
 
 
-def _passes(table: dict[int, bytes] | None, lang: str, prefix: bytes) -> bool:
-    if table is None:
-        return True
-    bit = zlib.crc32(prefix, zlib.crc32(lang.encode() + b"\0")) % TABLE_BITS
-    row = table.get(bit // ROW_BITS)
-    return row is not None and bool(row[bit % ROW_BITS >> 3] >> (bit & 7) & 1)
+def _passing(table: np.ndarray, lang: str, terms: list[bytes], length: int) -> np.ndarray:
+    """Whether the ``length``-byte prefix of each term is in the bit table."""
+    seed = zlib.crc32(lang.encode() + b"\0")
+    bits = np.fromiter((zlib.crc32(term[:length], seed) for term in terms), np.int64, len(terms)) % TABLE_BITS
+    return table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
 
 
 def _counter(length: int | None, before: int, table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -65,52 +63,55 @@ def _counter(length: int | None, before: int, table) -> Callable[[Iterator[pa.Re
     source, and their occurrences too.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value if table else None
         docs, uses = defaultdict(Counter), defaultdict(Counter)
 
-        def counted() -> pa.RecordBatch:
-            rows = [(lang, source, term, n, uses[lang, source][term]) for (lang, source), terms in docs.items()
-                    for term, n in terms.items() if _passes(bits, lang, term[:before])]
+        def counted() -> Iterator[pa.RecordBatch]:
+            for (lang, source), found in docs.items():
+                terms, used = list(found), uses[lang, source]
+                columns = [pa.array(terms, pa.binary()), pa.array(found.values(), pa.int64()),
+                           pa.array([used[term] for term in terms] if used else [0] * len(terms), pa.int64())]
+                if table:
+                    passing = pa.array(_passing(table.value, lang, terms, before))
+                    columns = [c.filter(passing) for c in columns]
+                group = [pa.repeat(pa.scalar(name, pa.string()), len(columns[0])) for name in (lang, source)]
+                yield pa.record_batch(group + columns, ["lang", "source", "term", "docs", "uses"])
             docs.clear()
             uses.clear()
-            lang, source, term, n, used = zip(*rows) if rows else ((),) * 5
-            text, number = pa.string(), pa.int64()
-            return pa.record_batch([pa.array(lang, text), pa.array(source, text), pa.array(term, pa.binary()),
-                                    pa.array(n, number), pa.array(used, number)], ["lang", "source", "term", "docs", "uses"])
 
         for batch in batches:
             texts = batch["text"].cast(pa.large_binary())
             for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), texts):
                 group, own = (lang, "" if length else source), set()
                 for terms in _terms(text.as_py()):
-                    if length:
-                        own.update([term[:length] for term in terms])
-                    else:
-                        own.update(terms)
+                    own.update(terms)
+                    if not length:
                         uses[group].update(terms)
-                docs[group].update(own)
+                docs[group].update({term[:length] for term in own} if length else own)
                 if sum(map(len, docs.values())) >= COUNTS_HELD:
-                    yield counted()
-        yield counted()
+                    yield from counted()
+        yield from counted()
     return count
 
 
 COUNTS = "lang string, source string, term binary, docs long, uses long"
 
 
-def _table_of(frequent: DataFrame) -> dict[int, bytes]:
-    """The bit table of frequent prefixes; its size is bounded by ``TABLE_BITS``."""
+def _table_of(frequent: DataFrame) -> np.ndarray:
+    """The bit table of frequent prefixes; its size is ``TABLE_BITS`` whatever their number."""
     key = F.concat(F.col("lang").cast("binary"), F.lit(bytearray(b"\0")), F.col("term"))
     bit = F.crc32(key) % TABLE_BITS
     rows = frequent.select(F.floor(bit / ROW_BITS).alias("row"), (bit % ROW_BITS).alias("bit"))
-    return {r["row"]: bytes(r["bits"]) for r in rows.groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()}
+    table = np.zeros((TABLE_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
+    for row, bits in rows.groupBy("row").agg(F.bitmap_construct_agg("bit")).collect():
+        table[row] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 def count_common_terms(docs: DataFrame, least_docs: int = 3, prefix_bytes: tuple[int, ...] = PREFIX_BYTES) -> DataFrame:
-    """``lang``, ``term``, ``uses`` and ``sources`` of the terms in at least ``least_docs`` documents of a language.
+    """``lang``, ``term``, ``source``, ``uses`` and ``lang_uses`` of the terms in at least ``least_docs`` documents of a language.
 
-    ``docs`` has the string columns ``lang``, ``source`` and ``text`` without nulls. ``sources``
-    lists the sources that use the term, as ``(source, uses)``.
+    ``docs`` has the string columns ``lang``, ``source`` and ``text`` without nulls. There is a
+    row for each source that uses the term; ``lang_uses`` adds them up.
     """
     table, before = None, 0
     for length in prefix_bytes:
@@ -118,15 +119,24 @@ def count_common_terms(docs: DataFrame, least_docs: int = 3, prefix_bytes: tuple
         frequent = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
         table, before = docs.sparkSession.sparkContext.broadcast(_table_of(frequent)), length
     counts = docs.mapInArrow(_counter(None, before, table), COUNTS)
-    by_source = counts.groupBy("lang", "term", "source").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
-    return by_source.groupBy("lang", "term").agg(
-        F.sum("docs").alias("docs"), F.sum("uses").alias("uses"), F.collect_list(F.struct("source", "uses")).alias("sources")).where(
-        F.col("docs") >= least_docs).select("lang", F.col("term").cast("string").alias("term"), "uses", "sources")
+    # the tasks have counted already, so one shuffle by term serves the sums per source and per language
+    by_source = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(
+        F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
+    term = Window.partitionBy("lang", "term")
+    return by_source.withColumns({"docs": F.sum("docs").over(term), "lang_uses": F.sum("uses").over(term)}).where(
+        F.col("docs") >= least_docs).select("lang", F.col("term").cast("string").alias("term"), "source", "uses", "lang_uses")
 
 
-def _share(uses: Column | str, total: Column | str, terms: Column | str) -> Column:
-    """1 + the smoothed share of a term in billionths, rounded down; null without terms. Exact beyond 64 bits."""
-    return F.expr(f"1 + cast({WHOLE} as decimal(10, 0)) * cast({uses} + 1 as decimal(19, 0)) div nullif({total} + {terms}, 0)")
+def _share(uses: str, total: str, terms: str) -> Column:
+    """1 + the smoothed share of a term in billionths, rounded down; null without terms.
+
+    Divides three digits at a time, so that no product leaves 64 bits below 10**15 uses.
+    """
+    whole, rest, share = F.nullif(F.expr(f"{total} + {terms}"), F.lit(0)), F.expr(f"{uses} + 1L"), F.lit(0)
+    for _ in range(3):
+        share = share * 1000 + F.call_function("div", rest * 1000, whole)
+        rest = rest * 1000 % whole
+    return share + 1
 
 
 def _distance(p: str, q: str) -> Column:
@@ -148,12 +158,14 @@ def _source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     equal = shares.groupBy("lang", "source", "p").agg(F.count(F.lit(1)).alias("n"))
     one = lambda own, p, q: equal.withColumnRenamed("source", own).join(bounded_broadcast(pairs), ["lang", own]).select(
         "lang", "a", "b", (F.col("n") * _distance(p, q)).alias("value"))
-    listed = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "missing")).alias("sources"))
-    both = listed.select("lang", F.explode("sources").alias("a"), "sources").select(
-        "lang", "a", F.explode("sources").alias("b")).where("a.source <> b.source").select(
-        "lang", F.col("a.source").alias("a"), F.col("b.source").alias("b"),
-        (_distance("a.p", "b.p") - _distance("a.p", "b.missing") - _distance("a.missing", "b.p")
-         + _distance("a.missing", "b.missing")).alias("value"))
+    pair = shares.select("lang", "term", F.struct("source", "p", "missing").alias("x")).join(
+        shares.select("lang", "term", F.struct("source", "p", "missing").alias("y")), ["lang", "term"]).where("x.source < y.source")
+    more = lambda x, y: F.sum(_distance(f"{x}.p", f"{y}.p") - _distance(f"{x}.p", f"{y}.missing")
+                              - _distance(f"{x}.missing", f"{y}.p") + _distance(f"{x}.missing", f"{y}.missing"))
+    summed = pair.groupBy("lang", F.col("x.source").alias("x"), F.col("y.source").alias("y")).agg(
+        more("x", "y").alias("xy"), more("y", "x").alias("yx"))
+    both = summed.select("lang", F.inline(F.array(F.struct(F.col("x").alias("a"), F.col("y").alias("b"), F.col("xy").alias("value")),
+                                                  F.struct(F.col("y").alias("a"), F.col("x").alias("b"), F.col("yx").alias("value")))))
     parts = neither.union(one("a", "p", "b_missing")).union(one("b", "a_missing", "p")).union(both)
     return parts.groupBy("lang", F.col("a").alias("source"), F.col("b").alias("item")).agg(
         F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
@@ -173,16 +185,16 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, most_terms: int = 200) -
     """
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     docs = docs.select(text("lang"), text("source"), text("text"))
-    common = stored(count_common_terms(docs, least_docs), "common-terms")
-    used = common.select("lang", "term", F.col("uses").alias("lang_uses"), F.inline("sources"))
-    langs = common.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("uses").alias("lang_total"))
+    used = stored(count_common_terms(docs, least_docs), "common-terms")
+    langs = used.groupBy("lang", "term").agg(F.first("lang_uses").alias("n")).groupBy("lang").agg(
+        F.count(F.lit(1)).alias("terms"), F.sum("n").alias("lang_total"))
     sources = used.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("own_terms"), F.sum("uses").alias("total"))
     zero = dict.fromkeys(("terms", "lang_total", "own_terms", "total"), 0)
     groups = docs.select("lang", "source").distinct().join(langs, "lang", "left").join(sources, ["lang", "source"], "left").na.fill(zero)
     groups = stored(groups.withColumn("missing", _share("0", "total", "terms")), "source-totals")
-    shares = used.join(bounded_broadcast(groups), ["lang", "source"]).select(
+    shares = stored(used.join(bounded_broadcast(groups), ["lang", "source"]).select(
         "lang", "source", "term", "missing", _share("uses", "total", "terms").alias("p"),
-        _share("lang_uses", "lang_total", "terms").alias("q"))
+        _share("lang_uses", "lang_total", "terms").alias("q")), "term-shares")
     order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), "item")
     ranked = lambda rows, part: rows.select("lang", "source", F.lit(part).alias("part"), "item", "value",
                                             F.row_number().over(order).alias("rank"))
