@@ -239,6 +239,32 @@ def rule_match_counts(rows: DataFrame, rules: DataFrame) -> DataFrame:
         F.coalesce(F.col("matched_rows"), F.lit(0)).cast("bigint").alias("matched_rows"))
 
 
+def rule_removal_impact(rows: DataFrame, rules: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Every distinct valid rule with the latest realizations whose label would change without it.
+
+    At most one rule alone decides a realization, so one pass finds it: the only exclude rule that
+    matches, if the rest would include the row, or the only include rule of an allow-list.
+    ``total_value`` sums the values of these realizations.
+    """
+    res = resolve_indicator_rules(indicator_rows_latest(rows.select(*ROW_KEY_COLUMNS, "nvalor", "loaded_at")), rules, indicators)
+
+    def only_code(flags):
+        """The code of the rules that match, if they all name the same one."""
+        codes = [F.when(F.col(f) == 1, F.col(level)) for f, level in zip(flags, LEVELS)]
+        return F.when(F.least(*codes) == F.greatest(*codes), F.least(*codes))
+
+    any_e, any_i = (any_flag(*[F.col(c) for c in flags]) for flags in (exclude_flags(), include_flags()))
+    allow_list = F.col("v_Operacion_I") == 1
+    decided = res.select("ncodind", "nvalor", F.when(any_e & (any_i | ~allow_list), F.struct(
+        only_code(exclude_flags()).alias("ncodnivel"), F.lit(EXCLUDE).alias("flag"))).when(~any_e & any_i & allow_list, F.struct(
+            only_code(include_flags()).alias("ncodnivel"), F.lit(INCLUDE).alias("flag"))).alias("rule"))
+    impact = decided.where("rule.ncodnivel is not null").groupBy("ncodind", "rule.ncodnivel", "rule.flag").agg(
+        F.count(F.lit(1)).alias("realizations"), F.sum("nvalor").alias("total_value"))
+    keys = ["ncodind", "ncodnivel", "flag"]
+    return valid_rules(rules).select(*keys).distinct().join(impact, keys, "left").select(
+        *keys, F.coalesce("realizations", F.lit(0)).cast("bigint").alias("realizations"), "total_value")
+
+
 def rule_table_conflicts(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Codes that an indicator both includes and excludes, with the realization rows they touch.
 

@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import audit, catalog, config, inventory, loads, merge, realizations, rules
+from .plans import audit, catalog, config, extracts, hierarchy, inventory, loads, merge, realizations, revisions, rules
 from .session import new_work_folder
 from .sinks.writers import write_sized_files as _write_sized_files
 from .sources.tables import ALL_TABLES, Catalog, Indicators, read_table
@@ -156,6 +156,11 @@ def run_table_schema_changes(spark, folder):
     return catalog.table_schema_changes(c.systables, c.syscolumns, read_table(spark, folder, "prev_systables"))
 
 
+def run_inventory_growth_between_extracts(spark, folder):
+    return extracts.inventory_growth(Catalog.from_previous(spark, folder), _cat(spark, folder),
+                                     read_table(spark, folder, "catalog_extracts"))
+
+
 # --- rule resolution ----------------------------------------------------------------
 
 def run_resolve_indicator_rules(spark, folder):
@@ -224,6 +229,11 @@ def run_rule_match_counts(spark, folder):
     return rules.rule_match_counts(i.rows, i.rules)
 
 
+def run_rule_removal_impact(spark, folder):
+    i = _ind(spark, folder)
+    return rules.rule_removal_impact(i.rows, i.rules, i.indicators)
+
+
 def run_rule_table_conflicts(spark, folder):
     i = _ind(spark, folder)
     return rules.rule_table_conflicts(i.rows, i.rules)
@@ -238,6 +248,11 @@ def run_indicator_monthly_totals(spark, folder):
     return rules.indicator_monthly_totals(i.rows, i.rules, i.indicators)
 
 
+def run_indicator_total_revisions(spark, folder):
+    i = _ind(spark, folder)
+    return revisions.indicator_total_revisions(i.rows, i.rules, i.indicators)
+
+
 def run_indicator_hierarchy_rollup(spark, folder):
     i = _ind(spark, folder)
     return rules.indicator_hierarchy_rollup(i.rows, i.rules, i.indicators)
@@ -273,6 +288,10 @@ def run_hierarchy_components(spark, folder):
     return realizations.hierarchy_components(read_table(spark, folder, "indicator_rows"))
 
 
+def run_hierarchy_dimension(spark, folder):
+    return hierarchy.hierarchy_dimension(read_table(spark, folder, "indicator_rows"))
+
+
 def run_hierarchy_multi_parent(spark, folder):
     return realizations.hierarchy_multi_parent(read_table(spark, folder, "indicator_rows"))
 

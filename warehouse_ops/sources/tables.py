@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CATALOG_TABLES = ("systables", "syscolumns", "sysindices", "sysfragments",
                   "systabnames", "systabinfo", "partition_spaces")
@@ -49,6 +50,21 @@ class Catalog:
         """The catalog from named tables, such as those written by ``store_bucketed``."""
         return cls(**{name: spark.table(f"{database}.{name}") for name in CATALOG_TABLES})
 
+    @classmethod
+    def from_previous(cls, spark: SparkSession, folder: str) -> "Catalog":
+        """The earlier extract in ``folder``, whose three ``prev_`` tables hold lists and joined partition data."""
+        tables, partitions = read_table(spark, folder, "prev_systables"), read_table(spark, folder, "prev_partitions")
+        return cls(
+            systables=tables.drop("table_columns", "index_names"),
+            syscolumns=tables.select("tabid", F.inline("table_columns")),
+            sysindices=tables.select("tabid", F.explode("index_names").alias("idxname")),
+            sysfragments=read_table(spark, folder, "prev_sysfragments"),
+            # a partition has a row for each time that its statistics were read
+            systabnames=partitions.select("partnum", "dbsname", "owner", "tabname").distinct(),
+            systabinfo=partitions.select(F.col("partnum").alias("ti_partnum"), "ti_npdata", "ti_npused", "ti_pagesize",
+                                         "ti_nextns", "ti_nrows"),
+            partition_spaces=partitions.select("partnum", "dbspace"))
+
     def store_bucketed(self, database: str, buckets: int) -> None:
         """Store the catalog as tables bucketed by the keys the inventory joins on.
 
