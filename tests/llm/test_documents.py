@@ -98,14 +98,15 @@ def test_language_network_on_held_out_texts(spark):
     # made-up languages of different syllables
     def text(lang, k):
         return prose(k, 60).translate(str.maketrans("aeiou", ("aeiou", "ouaei", "éüöäß")[lang])) if k % 40 else None
-    rows = [(k, text(k % 3, k), f"l{k % 3}" if k % 7 else None, "clash") for k in range(600)] + [(900, "12 34 !", None, "x")]
+    rows = [(k, text(k % 3, k), f"l{k % 3}" if k % 7 else None, "clash") for k in range(600)] + [
+        (900 + k, t, None, "x") for k, t in enumerate(("12 34 !", "½", "² ①", "ª", "१२"))]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string, score string")
     net = language.learn_languages(docs, F.col("doc_id") < 400)
     got = {r.doc_id: r for r in language.predict_languages(docs.drop("lang"), net).collect()}
     held = [k for k in range(400, 600) if k % 40]
     assert sum(got[k].lang_pred == f"l{k % 3}" for k in held) >= 0.97 * len(held)
     assert all(0 <= r.score <= 1 for r in got.values())
-    assert got[900].lang_pred == got[0].lang_pred == "und"
+    assert [got[k].lang_pred == "und" for k in (0, 900, 901, 902, 903, 904)] == [True, True, True, True, False, True]
     assert language.learn_languages(docs.limit(0), F.lit(True)) is None
     assert {r.lang_pred for r in language.predict_languages(docs, None).collect()} == {"und"}
 

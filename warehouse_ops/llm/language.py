@@ -8,7 +8,6 @@ over all its windows, weighted by their bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +22,12 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 VECTOR = 8
-#: Training takes one passage from at most so many documents of each language.
+#: Training takes one passage from at most so many texts of each language.
 SAMPLE_PER_LANGUAGE = 1_000
 PASSAGE_CHARACTERS = 1_000
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+LETTER = "\\p{L}"
 _BATCH = 256
 
 
@@ -121,20 +120,33 @@ def fit_network(texts: list[str], labels: list[str], epochs: int = 8, seed: int
     return net
 
 
-def learn_languages(docs: DataFrame, learn: Column, text: str = "text", label: str = "lang") -> ByteNetwork | None:
+def _sample_passages(labelled: DataFrame, most: int, characters: int) -> DataFrame:
+    """``passage`` and ``label`` of ``most`` different texts of each label, or of all if there are fewer.
+
+    A text is picked by its hash. The number of texts gives the range of hashes that holds a few
+    times ``most`` of them, so that only those few are ranked.
+    """
+    pick = F.xxhash64("text")
+    counts = labelled.groupBy("label").agg(F.approx_count_distinct(pick).alias("texts"))
+    start = F.pmod(pick, F.greatest(F.length("text") - characters, F.lit(1))).cast("int") + 1
+    some = labelled.join(F.broadcast(counts), "label").where(  # a row per language
+        F.shiftrightunsigned(pick, 32) / float(1 << 32) < F.lit(4.0 * most) / F.col("texts"))
+    once = some.groupBy("label", pick.alias("pick")).agg(F.min(F.substring(F.col("text"), start, F.lit(characters))).alias("passage"))
+    ranked = once.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("pick")))
+    return ranked.where(F.col("rank") <= most).select("passage", "label")
+
+
+def learn_languages(docs: DataFrame, learn: Column, text: str = "text", label: str = "lang",
+                    sample_per_language: int = SAMPLE_PER_LANGUAGE,
+                    passage_characters: int = PASSAGE_CHARACTERS) -> ByteNetwork | None:
     """Train on rows where ``learn`` holds and the label isn't null; None if there are none.
 
-    The sample is one passage of ``PASSAGE_CHARACTERS`` from at most ``SAMPLE_PER_LANGUAGE``
-    documents of each language, picked by a hash of the text.
+    The sample is one passage of ``passage_characters`` from at most ``sample_per_language``
+    different texts of each language, picked by a hash of the text.
     """
-    pick = F.xxhash64(text)
-    start = F.pmod(pick, F.greatest(F.length(text) - PASSAGE_CHARACTERS, F.lit(1))).cast("int") + 1
-    rank = F.row_number().over(Window.partitionBy(label).orderBy("pick"))
-    rows = (docs.where(learn & F.col(label).isNotNull() & F.col(text).rlike("\\p{L}"))
-            .select(F.col(label).alias("label"), pick.alias("pick"),
-                    F.substring(F.col(text), start, F.lit(PASSAGE_CHARACTERS)).alias("passage"))
-            .withColumnRenamed("label", label).withColumn("rank", rank)
-            .where(F.col("rank") <= SAMPLE_PER_LANGUAGE).select("passage", label).collect())
+    labelled = docs.where(learn & F.col(label).isNotNull() & F.col(text).rlike(LETTER)).select(
+        F.col(label).alias("label"), F.col(text).alias("text"))
+    rows = _sample_passages(labelled, sample_per_language, passage_characters).orderBy("label", "passage").collect()
     return fit_network([r[0] for r in rows], [r[1] for r in rows]) if rows else None
 
 
@@ -149,7 +161,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, text: str =
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(len(keep)).to_pylist()
-            known = np.array([t is not None and _LETTER.search(t) is not None for t in texts], bool)
+            known = np.array([t is not None for t in texts], bool)
             names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
             if network is not None and known.any():
                 data, offsets = utf8(pa.array([t.lower() if k else "" for t, k in zip(texts, known)], pa.string()))
@@ -168,4 +180,5 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, text: str =
                 [*keep, "lang_pred", "score"])
 
     fields = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*keep, text).mapInArrow(predict, fields)
+    lettered = F.when(F.col(text).rlike(LETTER), F.col(text))
+    return docs.select(*keep, lettered.alias("_text")).mapInArrow(predict, fields)
