@@ -25,8 +25,10 @@ PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
 #: Bytes of text encoded at once.
 SLICE_BYTES = 4_000_000
-#: Text pieces whose ids a worker remembers, at about 30 bytes each; then it starts anew.
+#: Text pieces whose ids a worker remembers, at about 40 bytes each; then it starts anew.
 REMEMBERED_PIECES = 2_000_000
+#: The table that finds them has two to the power of this many slots, twice as many as pieces.
+SLOT_BITS = 22
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LINE = re.compile(f" ?[^{_SPACE}]+")
@@ -82,8 +84,8 @@ class Encoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _forget(self) -> None:
-        self.hashes, self.first = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.count, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.slots, self.numbers = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
+        self.first, self.count, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _starts(self, data: np.ndarray, text: bytes, offsets: np.ndarray) -> np.ndarray:
         """Where pieces begin; added tokens stay whole, and so do texts with one if its surroundings matter."""
@@ -105,27 +107,36 @@ class Encoder:
         starts = self._starts(data, text, offsets)
         if not len(starts):
             return np.full(len(offsets) - 1, end, np.int32), np.arange(len(offsets))
-        found, example, at = np.unique(hash_runs(data, starts), return_index=True, return_inverse=True)
-        known = self._find(found)
+        found = hash_runs(data, starts) | np.uint64(1)  # 0 marks an empty slot
+        slot = self._slots_of(found)
+        known = self.slots[slot] == found
         if not known.all():
-            if len(self.hashes) + len(found) > REMEMBERED_PIECES:
+            if len(self.first) + np.count_nonzero(~known) > REMEMBERED_PIECES:
                 self._forget()
                 known[:] = False
             ends = np.append(starts[1:], len(data))
-            new = example[~known]
-            self._learn(found[~known], [text[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
-        place = np.searchsorted(self.hashes, found)[at]
+            new = np.flatnonzero(~known)
+            hashes, example = np.unique(found[new], return_index=True)
+            some = new[example]
+            self._learn(hashes, [text[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())])
+            slot[new] = self._slots_of(found[new])
+        place = self.numbers[slot]
         count = self.count[place]
         upto = np.concatenate(([0], np.cumsum(count)))
         ids = self.pool[np.repeat(self.first[place] - upto[:-1], count) + np.arange(upto[-1])]
         edges = upto[np.searchsorted(starts, offsets)]
         return np.insert(ids, edges[1:], end), edges + np.arange(len(offsets))
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return self.hashes[at] == hashes
+    def _slots_of(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot that holds each hash, or else the empty one where it belongs."""
+        slot = (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        held = self.slots[slot]
+        taken = np.flatnonzero((held != hashes) & (held != 0))
+        while len(taken):
+            slot[taken] = (slot[taken] + 1) % len(self.slots)
+            held = self.slots[slot[taken]]
+            taken = taken[(held != hashes[taken]) & (held != 0)]
+        return slot
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces, many at a time as lines: a line end after a piece is always a token."""
@@ -142,13 +153,16 @@ class Encoder:
             ids.append(self._ids(piece))
             counts.append([len(ids[-1])])
         count = np.concatenate(counts).astype(np.int64)
-        first = len(self.pool) + np.cumsum(count) - count
-        self.pool = np.concatenate((self.pool, *ids))
+        self.first = np.append(self.first, len(self.pool) + np.cumsum(count) - count)
+        self.count, self.pool = np.append(self.count, count), np.concatenate((self.pool, *ids))
         new = np.concatenate((hashes[plain], hashes[~plain]))
-        order = np.argsort(new)
-        place = np.searchsorted(self.hashes, new[order])
-        self.hashes, self.first, self.count = (np.insert(old, place, more[order]) for old, more in (
-            (self.hashes, new), (self.first, first), (self.count, count)))
+        number = np.arange(len(self.first) - len(new), len(self.first))
+        while len(new):
+            slot = self._slots_of(new)
+            self.slots[slot] = new
+            placed = self.slots[slot] == new  # of several that chose an empty slot, one has got it
+            self.numbers[slot[placed]] = number[placed]
+            new, number = new[~placed], number[~placed]
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
