@@ -37,20 +37,22 @@ def _objects(cat: dict[str, list[dict]]):
 def inventory(cat: dict[str, list[dict]]) -> set[tuple]:
     """Rows of the inventory in its column order."""
     blobs = {c["tabid"] for c in cat["syscolumns"] if c["coltype"] in (41, 297) and c["extended_id"] in (10, 11)}
-    names, stats = {}, {}
-    for n in cat["systabnames"]:
-        names.setdefault(n["partnum"], []).append(n)
-    for s in cat["systabinfo"]:
+    units = {}  # per partition: name row, statistics row and space of each pair of them
+    for p in cat.get("partitions", ()):
+        units.setdefault(p["partnum"], []).append((p, p, p["dbspace"]))
+    stats = {}
+    for s in cat.get("systabinfo", ()):
         stats.setdefault(s["ti_partnum"], []).append(s)
-    spaces = {s["partnum"]: s["dbspace"] for s in cat["partition_spaces"]}
+    spaces = {s["partnum"]: s["dbspace"] for s in cat.get("partition_spaces", ())}
+    for n in cat.get("systabnames", ()):
+        units.setdefault(n["partnum"], []).extend((n, s, spaces.get(n["partnum"])) for s in stats.get(n["partnum"], ()))
     found = set()
     for kind, table, part, wanted, own in _objects(cat):
-        for n in names.get(part, ()):
+        for n, s, space in units.get(part, ()):
             if wanted is not None and n["tabname"] != wanted:
                 continue
-            for s in stats.get(part, ()):
-                pages = {"T": s["ti_npdata"], "I": s["ti_npused"]}[kind[0]] - (s["ti_npdata"] if kind == "IA" else 0)
-                found.add((own[0] if own else n["tabname"], table, spaces.get(part), part, n["dbsname"], kind,
-                           pages * s["ti_pagesize"] // 1024, s["ti_nextns"],
-                           "S" if kind[0] == "T" and table in blobs else "N"))
+            pages = {"T": s["ti_npdata"], "I": s["ti_npused"]}[kind[0]] - (s["ti_npdata"] if kind == "IA" else 0)
+            found.add((own[0] if own else n["tabname"], table, space, part, n["dbsname"], kind,
+                       pages * s["ti_pagesize"] // 1024, s["ti_nextns"],
+                       "S" if kind[0] == "T" and table in blobs else "N"))
     return found

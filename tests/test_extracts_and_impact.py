@@ -22,14 +22,11 @@ def previous_catalog(folder: str) -> dict[str, list[dict]]:
     """The earlier extract as the tables of a current one."""
     rows = lambda name: duckdb.sql(f"SELECT * FROM read_parquet('{folder}/{name}.parquet')").fetchdf().astype(object).where(
         lambda d: d.notna(), None).to_dict("records")
-    tables, parts = rows("prev_systables"), rows("prev_partitions")
-    names = {p["partnum"]: p for p in parts}
+    tables = rows("prev_systables")
     return {
-        "systables": tables, "sysfragments": rows("prev_sysfragments"), "systabnames": list(names.values()),
+        "systables": tables, "sysfragments": rows("prev_sysfragments"), "partitions": rows("prev_partitions"),
         "syscolumns": [c | {"tabid": t["tabid"]} for t in tables for c in t["table_columns"]],
-        "sysindices": [{"tabid": t["tabid"], "idxname": i} for t in tables for i in t["index_names"]],
-        "systabinfo": [p | {"ti_partnum": p["partnum"]} for p in parts],
-        "partition_spaces": list(names.values())}
+        "sysindices": [{"tabid": t["tabid"], "idxname": i} for t in tables for i in t["index_names"]]}
 
 
 def object_sizes(cat: dict[str, list[dict]]) -> dict[tuple, list[int]]:

@@ -116,19 +116,25 @@ def _driving_rows(cat: Catalog) -> DataFrame:
             .unionByName(attached_indexes))
 
 
-def object_inventory(cat: Catalog) -> DataFrame:
-    """The whole storage inventory: the distinct union of the seven kinds of object."""
-    driving = _driving_rows(cat)
+def _with_partitions(driving: DataFrame, cat: Catalog) -> DataFrame:
+    """Driving rows joined to each statistics row of their partition, with its names and space."""
+    if cat.partitions is not None:
+        stored = cat.partitions.select("partnum", "dbsname", F.col("tabname").alias("_pname"), "dbspace", "ti_npdata",
+                                       "ti_npused", "ti_pagesize", "ti_nextns")
+        return driving.join(stored, "partnum")
     names = cat.systabnames.select("partnum", "dbsname", F.col("tabname").alias("_pname"))
     stats = cat.systabinfo.select(F.col("ti_partnum").alias("partnum"), "ti_npdata",
                                   "ti_npused", "ti_pagesize", "ti_nextns")
     spaces = space_per_partition(cat.partition_spaces)
+    return driving.join(names, "partnum").join(stats, "partnum").join(spaces, "partnum", "left")
+
 
+def object_inventory(cat: Catalog) -> DataFrame:
+    """The whole storage inventory: the distinct union of the seven kinds of object."""
     tipo = F.col("tipo")
-    located = (driving.join(names, "partnum").join(stats, "partnum")
-               .join(spaces, "partnum", "left")
-               # detached index partitions count only under their index's exact name
-               .where(~tipo.isin("I", "IF") | (F.col("_pname") == F.col("indexname"))))
+    # detached index partitions count only under their index's exact name
+    located = _with_partitions(_driving_rows(cat), cat).where(
+        ~tipo.isin("I", "IF") | (F.col("_pname") == F.col("indexname")))
 
     spcused = F.when(tipo.isin("T", "TF"), size_kib("ti_npdata", "ti_pagesize")).when(
         tipo.isin("I", "IF"), size_kib("ti_npused", "ti_pagesize")).otherwise(

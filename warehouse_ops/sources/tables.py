@@ -30,16 +30,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 class Catalog:
     """The catalog extract of one database instance, one DataFrame per catalog table.
 
-    ``partition_spaces`` maps a partition number to its storage space.
+    ``partition_spaces`` maps a partition number to its storage space. An extract that holds a
+    partition's names, space and statistics in one row gives them as ``partitions`` instead of
+    the last three tables.
     """
 
     systables: DataFrame
     syscolumns: DataFrame
     sysindices: DataFrame
     sysfragments: DataFrame
-    systabnames: DataFrame
-    systabinfo: DataFrame
-    partition_spaces: DataFrame
+    systabnames: DataFrame | None = None
+    systabinfo: DataFrame | None = None
+    partition_spaces: DataFrame | None = None
+    partitions: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Catalog":
@@ -52,18 +55,13 @@ class Catalog:
 
     @classmethod
     def from_previous(cls, spark: SparkSession, folder: str) -> "Catalog":
-        """The earlier extract in ``folder``, whose three ``prev_`` tables hold lists and joined partition data."""
-        tables, partitions = read_table(spark, folder, "prev_systables"), read_table(spark, folder, "prev_partitions")
-        return cls(
-            systables=tables.drop("table_columns", "index_names"),
-            syscolumns=tables.select("tabid", F.inline("table_columns")),
-            sysindices=tables.select("tabid", F.explode("index_names").alias("idxname")),
-            sysfragments=read_table(spark, folder, "prev_sysfragments"),
-            # a partition has a row for each time that its statistics were read
-            systabnames=partitions.select("partnum", "dbsname", "owner", "tabname").distinct(),
-            systabinfo=partitions.select(F.col("partnum").alias("ti_partnum"), "ti_npdata", "ti_npused", "ti_pagesize",
-                                         "ti_nextns", "ti_nrows"),
-            partition_spaces=partitions.select("partnum", "dbspace"))
+        """The earlier extract in ``folder``: three ``prev_`` tables that hold lists and joined partition data."""
+        tables = read_table(spark, folder, "prev_systables")
+        return cls(systables=tables.drop("table_columns", "index_names"),
+                   syscolumns=tables.select("tabid", F.inline("table_columns")),
+                   sysindices=tables.select("tabid", F.explode("index_names").alias("idxname")),
+                   sysfragments=read_table(spark, folder, "prev_sysfragments"),
+                   partitions=read_table(spark, folder, "prev_partitions"))
 
     def store_bucketed(self, database: str, buckets: int) -> None:
         """Store the catalog as tables bucketed by the keys the inventory joins on.
