@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import os
 import random
+import tempfile
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from warehouse_ops import queries as q
 from warehouse_ops.plans import extracts, rules as R
+from warehouse_ops.plans.inventory import INVENTORY_COLUMNS
 from warehouse_ops.sources.tables import Catalog, read_table
 
 from .conftest import data, norm, spark_rows
 from .plain_inventory import inventory, load
+from .test_inventory_property import catalogs, write_catalog
 from .test_rules_cases import INDICATORS, RULES
 from .test_rules_property import brute_force
 
@@ -87,3 +95,33 @@ def test_rule_impact_equals_deleting_each_rule(spark):
         known = [values[k] for k in turned if values[k] is not None]
         want[(*rule, len(turned), sum(known) if known else None)] += 1
     assert Counter(map(tuple, got.collect())) == want and sum(n for *_, n, _ in want) > 5
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(catalogs(), catalogs(), st.sets(st.integers(0, 6), min_size=1, max_size=3))
+def test_refreshed_inventory_equals_a_full_rebuild(spark, old, new, changed):
+    """Some of the seven catalog tables change, whatever their rows were."""
+    root = tempfile.mkdtemp(prefix="refresh-", dir="/tmp")
+    folders = [f"{root}/{k}" for k in range(2)]
+    for folder, tables in zip(folders, (old, [new[k] if k in changed else old[k] for k in range(7)])):
+        os.mkdir(folder)
+        write_catalog(folder, tables)
+    before, now = (Catalog.from_folder(spark, f) for f in folders)
+    extracts.store_inventory(before, f"{root}/target")
+    stored = lambda: Counter(spark_rows(extracts.stored_inventory(spark, f"{root}/target").select(*INVENTORY_COLUMNS)))
+    was = stored()
+    changes = spark_rows(extracts.refresh_inventory(spark, before, now, f"{root}/target"))
+    rebuilt = Counter(inventory(load(folders[1])))
+    assert stored() == rebuilt and was == Counter(inventory(load(folders[0])))
+    assert Counter(changes) == Counter([("delete", *r) for r in was - rebuilt] + [("insert", *r) for r in rebuilt - was])
+    assert extracts.refresh_inventory(spark, before, now, f"{root}/target").count() == 0 and stored() == rebuilt
+
+
+def test_refresh_computes_only_affected_tables(spark):
+    folder = data("sf0.001")
+    now = Catalog.from_folder(spark, folder)
+    one = now.systabinfo.orderBy("ti_partnum").first()["ti_partnum"]
+    before = replace(now, systabinfo=now.systabinfo.withColumn(
+        "ti_nextns", F.when(F.col("ti_partnum") == one, F.col("ti_nextns") + 1).otherwise(F.col("ti_nextns"))))
+    assert extracts.affected_tables(now, now).count() == 0
+    assert extracts.affected_tables(before, now).count() <= 1

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 # Default row bound for broadcasting a lookup side; about 100 MB of hashed rows
 # for the narrow lookup tables used here.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -17,13 +19,12 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it measurably holds at most ``max_rows`` rows.
 
-    The row count is measured (``limit(max_rows + 1).count()``), so the broadcast has a
-    proven size bound. Beyond it the DataFrame is returned unmarked and the join
+    The row count is measured, so the broadcast has a proven size bound. Beyond it the DataFrame is returned unmarked and the join
     shuffles, with adaptive execution left to split skewed partitions.
     """
     if df.isStreaming:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -89,6 +90,21 @@ def ranked_top(df: DataFrame, order: list[Column], n: int, rank_col: str) -> Dat
     return ranked.select(rank_col, *df.columns)
 
 
+def with_rank(df: DataFrame, order: list[Column], rank_col: str) -> DataFrame:
+    """``df`` with each row's 1-based position under ``order`` in ``rank_col``, without one task for all rows.
+
+    The rows are sorted by ranges over many tasks and stored; a row's position is its place
+    within its task after the rows of all tasks before. ``order`` should tell rows apart.
+    """
+    placed = cut_lineage(df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    task, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(task.alias("_task")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))  # a row per task
+    return placed.join(F.broadcast(sizes), task == F.col("_task")).select(
+        (F.col("_before") + place + 1).alias(rank_col), *df.columns)
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row, one column ``row_count``: the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import size_kib
+from ..operators.relational import with_rank
 from ..sources.tables import Catalog
 from .inventory import FIRST_USER_TABID, is_lob_column, lob_table_ids, object_inventory, space_per_partition
 
@@ -90,10 +91,8 @@ def partition_reorg_candidates(cat: Catalog, extents_per_mib: float = 8.0) -> Da
     ratio = F.when(F.col("used_kib") > 0, F.col("extents") * F.lit(1024.0) / F.col("used_kib"))
     rows = (objects.join(used, "partnum").select(*kept, "_names.*", "_used.*").withColumn("extents_per_mib", ratio)
             .where((F.col("extents") >= 2) & F.coalesce(F.col("extents_per_mib") > extents_per_mib, F.lit(True))))
-    # only candidates are ranked, a small part of the partitions
-    order = Window.orderBy(F.col("extents_per_mib").desc_nulls_first(), F.col("extents").desc(), *kept)
-    return rows.select(F.row_number().over(order).cast("bigint").alias("rnk"), *kept, "dbname", "tabname", "dbspace",
-                       "used_kib", "extents", "extents_per_mib")
+    order = [F.col("extents_per_mib").desc_nulls_first(), F.col("extents").desc(), *map(F.col, kept)]
+    return with_rank(rows.select(*kept, "dbname", "tabname", "dbspace", "used_kib", "extents", "extents_per_mib"), order, "rnk")
 
 
 def table_schema_changes(systables: DataFrame, syscolumns: DataFrame, previous: DataFrame) -> DataFrame:

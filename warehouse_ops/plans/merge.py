@@ -25,6 +25,10 @@ from ..sinks.commits import commit_folder, committed, read_commits
 from .rules import resolve_indicator_rules
 
 
+#: A day's rows are written by as many tasks as it takes to give each about this many.
+ROWS_PER_TASK = 1_000_000
+
+
 def merged_target(spark: SparkSession, target_root: str) -> DataFrame:
     """The current target: latest version per ``row_id`` over the newest base and later commits."""
     bases = committed(spark, f"{target_root}/base")
@@ -49,14 +53,12 @@ def pending_days(rows: DataFrame, target_root: str, until: dt.date | None = None
     days = rows.groupBy(utc_date("loaded_at").alias("batch_day")).agg(F.count(F.lit(1)).alias("source_rows"))
     if until is not None:
         days = days.where(F.col("batch_day") <= F.lit(until))
-    noted = [spark.read.parquet(commit_folder(f"{target_root}/counts", n)).withColumn("commit", F.lit(n))
-             for n in committed(spark, f"{target_root}/counts")]
+    noted = [commit_folder(f"{target_root}/counts", n) for n in committed(spark, f"{target_root}/counts")]
     if not noted:
         return days
-    seen = noted[0]
-    for more in noted[1:]:
-        seen = seen.unionByName(more)
-    seen = seen.groupBy("batch_day").agg(F.max_by("source_rows", "commit").alias("merged_rows"))
+    # the folder names give the column ``commit``
+    seen = spark.read.option("basePath", f"{target_root}/counts").parquet(*noted).groupBy("batch_day").agg(
+        F.max_by("source_rows", "commit").alias("merged_rows"))
     same = days["batch_day"].eqNullSafe(seen["batch_day"]) & (days["source_rows"] == seen["merged_rows"])
     return days.join(seen, same, "left_anti")
 
@@ -79,7 +81,8 @@ def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicator
     day = utc_date("loaded_at")
     arrived = rows.join(bounded_broadcast(days.select("batch_day")), day.eqNullSafe(F.col("batch_day")), "left_semi")
     labelled = resolve_indicator_rules(arrived, rules, indicators).withColumn("batch_day", day)
-    (latest_versions(labelled, ["row_id", "batch_day"], "loaded_at").repartition("batch_day", F.pmod("row_id", F.lit(8)))
+    slices = -(-days.agg(F.max("source_rows")).first()[0] // ROWS_PER_TASK)
+    (latest_versions(labelled, ["row_id", "batch_day"], "loaded_at").repartition("batch_day", F.pmod("row_id", F.lit(slices)))
      .write.mode("overwrite").partitionBy("batch_day").parquet(commit_folder(f"{target_root}/days", number)))
     days.write.mode("overwrite").parquet(commit_folder(f"{target_root}/counts", number))
     if compact_at_end:

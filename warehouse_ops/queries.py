@@ -12,13 +12,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import audit, catalog, config, extracts, hierarchy, inventory, loads, merge, realizations, revisions, rules
+from .plans import audit, catalog, config, extracts, hierarchy, inventory, keys, loads, merge, realizations, revisions, rules
 from .session import new_work_folder
+from .sinks.writers import write_clustered_files
 from .sinks.writers import write_sized_files as _write_sized_files
 from .sources.tables import ALL_TABLES, Catalog, Indicators, read_table
 
 # Rows per file when writing the realizations as evenly sized files.
 SIZED_FILE_MAX_ROWS = 250_000
+# Rows per file, and fewest files, when clustering the realizations by indicator and date.
+CLUSTERED_FILE_MAX_ROWS, CLUSTERED_FILES = 1_000_000, 64
 
 
 def _cat(spark: SparkSession, folder: str) -> Catalog:
@@ -359,3 +362,19 @@ def run_write_sized_files(spark, folder):
     target = new_work_folder(spark, "sized_files")
     _write_sized_files(read_table(spark, folder, "indicator_rows"), target, SIZED_FILE_MAX_ROWS)
     return spark.read.parquet(target)
+
+
+def run_indicator_clustered_files(spark, folder):
+    """Write the realizations clustered by indicator and date; return them with their file's name."""
+    target = new_work_folder(spark, "clustered_files")
+    write_clustered_files(read_table(spark, folder, "indicator_rows"), target, ["ncodind", "fecha"],
+                          CLUSTERED_FILE_MAX_ROWS, CLUSTERED_FILES)
+    return spark.read.parquet(target).withColumn("file_name", F.col("_metadata.file_name"))
+
+
+def run_load_level_shifts(spark, folder):
+    return audit.load_level_shifts(read_table(spark, folder, "run_log"))
+
+
+def run_table_key_discovery(spark, folder):
+    return keys.smallest_keys({t: read_table(spark, folder, t) for t in ALL_TABLES})

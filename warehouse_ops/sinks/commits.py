@@ -27,9 +27,7 @@ def committed(spark: SparkSession, root: str) -> list[int]:
 
 
 def read_commits(spark: SparkSession, root: str, numbers: list[int]) -> DataFrame | None:
-    """The rows of several commits together, None without any."""
-    frames = [spark.read.parquet(commit_folder(root, n)) for n in numbers]
-    out = None
-    for frame in frames:
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    """The rows of several commits together, read by one scan; None without any."""
+    paths = [commit_folder(root, n) for n in numbers]
+    # the folder names would give a column of their own
+    return spark.read.option("basePath", root).parquet(*paths).drop(PREFIX.rstrip("=")) if paths else None

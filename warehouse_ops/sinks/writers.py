@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.relational import with_rank
 from .paths import ensure_separate, total_bytes
 
 DEFAULT_FORMAT = "parquet"
@@ -127,6 +130,47 @@ def write_sized_files(df: DataFrame, path: str, max_rows: int, fmt: str = DEFAUL
     return n_files
 
 
+def _cell(column: Column, bounds: list) -> Column:
+    """How many of the ascending ``bounds`` a value reaches, found by halving; NULL reaches none."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(column >= F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+    return search(0, len(bounds))
+
+
+def z_order(df: DataFrame, columns: list[str], bits: int = 6) -> Column:
+    """Position along a Z-shaped space-filling curve over ``columns``.
+
+    Each column is cut into ``2 ** bits`` ranges of about equally many rows; rows that lie
+    close on the curve are close in every column, whatever the values' distribution.
+    """
+    shares = [k / 2 ** bits for k in range(1, 2 ** bits)]
+    found = df.agg(*[F.percentile_approx(c, shares).alias(c) for c in columns]).first()
+    cells = [_cell(F.col(c), sorted(set(found[c] or []))) for c in columns]
+    place = lambda bit, at: F.shiftleft(F.shiftright(cells[at], bit).bitwiseAND(1).cast("long"), bit * len(columns) + at)
+    return reduce(add, (place(bit, at) for bit in range(bits) for at in range(len(columns))))
+
+
+def write_clustered_files(df: DataFrame, path: str, columns: list[str], max_rows: int, min_files: int = 1) -> int:
+    """Write ``df`` so that a filter on any of ``columns`` can skip most files; returns their number.
+
+    Rows are ranked along a space-filling curve and cut into equal files of at most ``max_rows``
+    rows, at least ``min_files`` if there are that many rows. Within a file, rows are sorted by
+    the columns, so readers skip row groups too.
+    """
+    rows = df.count()
+    n_files = max(1, min(rows, max(min_files, math.ceil(rows / max_rows))))
+    placed = df.withColumn("_z", z_order(df, columns))
+    # the hash spreads rows that agree in all columns over tasks
+    ranked = with_rank(placed, [F.col("_z"), *map(F.col, columns), F.xxhash64(*df.columns)], "_rank")
+    file = F.floor((F.col("_rank") - 1) * n_files / max(rows, 1)).cast("int")
+    (ranked.repartitionById(n_files, file).sortWithinPartitions(*columns).select(*df.columns)
+     .write.mode("errorifexists").parquet(path))
+    return n_files
+
+
 def compact_files(spark: SparkSession, source: str, target: str, fmt: str = DEFAULT_FORMAT,
                   target_bytes: int = COMPACT_TARGET_BYTES) -> int:
     """Rewrite the files under ``source`` as fewer files at ``target``; returns the file count.
