@@ -1,8 +1,13 @@
-"""Pipeline stages: each takes ``(spark, docs, sf_dir)`` and returns the documents it keeps."""
+"""Pipeline stages: each takes ``(spark, docs, sf_dir)`` and returns the documents it keeps.
+
+``docs`` has ``doc_id``, ``text`` and ``source``. Every document comes back with all of its own
+columns unchanged, whatever their names: the operators see only what they read, beside the
+whole document as one value.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import bounded_broadcast
@@ -13,37 +18,41 @@ from .storage import stored
 from .words import word_count
 
 
+def _whole(docs: DataFrame) -> Column:
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
-    return quality.judge_documents(docs).where("kept").select(*docs.columns)
+    return quality.judge_documents(docs.select(_whole(docs), "text")).where("kept").select("document.*")
 
 
-def _numbered(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a unique ``_row``; stored, so that each use sees the same numbers."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+def _numbered(docs: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The documents with a unique ``row``, stored so that each use sees the same numbers, and their texts."""
+    rows = stored(docs.select(_whole(docs), F.monotonically_increasing_id().alias("row")), label)
+    return rows, rows.select("row", "document.text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    rows = _numbered(docs, "unique-docs")
-    others = stored(similarity.group_similar(rows, "_row").where("_row <> class_id").select("_row"), "near-copies")
-    return rows.join(bounded_broadcast(others), "_row", "left_anti").select(*docs.columns)
+    rows, texts = _numbered(docs, "unique-docs")
+    others = stored(similarity.group_similar(texts, "row").where("row <> class_id").select("row"), "near-copies")
+    return rows.join(bounded_broadcast(others), "row", "left_anti").select("document.*")
 
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the ``benchmark`` table in ``sf_dir``."""
-    rows = _numbered(docs, "leaky-docs")
-    leaks = decontaminate.find_leaks(rows.select(F.col("_row").alias("doc_id"), "text"),
-                                     read_table(spark, sf_dir, "benchmark"))
-    leaked = stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
-    return rows.join(bounded_broadcast(leaked), "_row", "left_anti").select(*docs.columns)
+    rows, texts = _numbered(docs, "leaky-docs")
+    leaks = decontaminate.find_leaks(texts.withColumnRenamed("row", "doc_id"), read_table(spark, sf_dir, "benchmark"))
+    leaked = stored(leaks.select(F.col("doc_id").alias("row")).distinct(), "leaks")
+    return rows.join(bounded_broadcast(leaked), "row", "left_anti").select("document.*")
 
 
 def repeat_by_source_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each document as often as the mix takes it; those it doesn't take go."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.select(_whole(docs), "doc_id", "source", F.xxhash64("text").alias("text"), word_count(F.col("text")).alias("size"))
     taken = mixing.mix_sources(sized).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
