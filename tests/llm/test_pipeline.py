@@ -54,6 +54,6 @@ def test_the_pipeline_applies_all_stages_in_order(spark, docs, folder):
     for _, stage in corpus_pipeline.STAGES[:2]:
         kept = stage(spark, kept, folder)
     tokenizer = Tokenizer.from_str(jobs.tokenizer_text())
-    allowed = {(r.doc_id, *tokenizer.encode(r.text, add_special_tokens=False).ids, 2) for r in kept.where("doc_id <> 50").collect()}
+    allowed = {(r.doc_id, *tokenizer.encode(r.text, add_special_tokens=False).ids, 2) for r in kept.collect() if r.doc_id != 50}
     got = corpus_pipeline.run(spark, folder).collect()
     assert got and {(r.doc_id, *r.ids) for r in got} <= allowed
