@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from warehouse_ops.operators import order_stats
 from warehouse_ops.operators.components import connected_components
 from warehouse_ops.operators.order_stats import group_medians
 from warehouse_ops.operators.relational import (anti_join_not_in, bounded_broadcast,
@@ -81,6 +82,26 @@ def test_group_medians_match_statistics_median_with_a_dominant_group(spark):
         assert got[g][0] == want[g][0] and abs(got[g][1] - want[g][1]) < 1e-9
 
 
+def test_medians_share_a_dominant_group_among_tasks(spark):
+    df = spark.range(40_000).select(F.when(F.col("id") % 50 == 0, F.col("id") % 7).otherwise(0).alias("g"),
+                                    F.pmod(F.xxhash64("id"), F.lit(10**9)).cast("double").alias("v"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small partitions aren't merged
+    try:
+        sizes = []
+        stored = order_stats.cut_lineage
+        order_stats.cut_lineage = lambda rows, label: sizes.append(stored(rows, label)) or sizes[-1]
+        got = {r.g: r.median for r in group_medians(df, "g", "v").collect()}
+    finally:
+        order_stats.cut_lineage = stored
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    ranges = [r["count"] for r in sizes[0].where("g = 0").groupBy("_range").count().collect()]
+    assert len(ranges) == 8 and max(ranges) < 10_000
+    values = defaultdict(list)
+    for r in df.collect():
+        values[r.g].append(r.v)
+    assert got == {g: statistics.median(v) for g, v in values.items()}
+
+
 def _union_find_components(edges, nodes):
     parent = {n: n for n in nodes}
 
