@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-#: Relative error of the distinct counts that rule sets out; a set is tested exactly unless it misses by this many errors.
-SKETCH_ERROR, ERRORS = 0.02, 5
+#: Distinct values are sketched in ``2 ** SKETCH_BITS`` registers, which gives the relative error. A set is
+#: tested exactly unless it misses by this many errors.
+SKETCH_BITS, SKETCH_ERROR, ERRORS = 12, 0.02, 5
 #: Sets whose distinct values are estimated in one pass.
 SETS_PER_PASS = 64
 
@@ -36,7 +37,7 @@ def _smallest_sets(rows: DataFrame, n_rows: int) -> list[tuple[str, ...]]:
         for at in range(0, len(sets), SETS_PER_PASS):
             # a hash takes NULL as a value of its own position
             keys = [F.xxhash64(*[x for c in s for x in (F.col(c), F.col(c).isNull())]) for s in sets[at:at + SETS_PER_PASS]]
-            counts += rows.agg(*[F.approx_count_distinct(k, SKETCH_ERROR).alias(f"n{i}") for i, k in enumerate(keys)]).first()
+            counts += rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(k, SKETCH_BITS)).alias(f"n{i}") for i, k in enumerate(keys)]).first()
         return counts
 
     for size in range(1, len(columns) + 1):
