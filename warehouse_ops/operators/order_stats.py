@@ -23,7 +23,8 @@ def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
     before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = cut_lineage(ranges.select(
         F.col(group).alias("_group"), F.col("_range").alias("_at"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
-        F.sum("_rows").over(Window.partitionBy(group)).alias("n")), "value_ranges")
+        F.col("_rows").alias("_in"), F.sum("_rows").over(Window.partitionBy(group)).alias("n")).where(
+        "_before <= n div 2 and _before + _in > (n - 1) div 2"), "value_ranges")  # those with a middle rank
     middle = placed.join(bounded_broadcast(ranges), F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_at")))
     within = Window.partitionBy("_group", "_range").orderBy(value)
     ranked = middle.withColumn("_upto", F.col("_before") + F.sum("_rows").over(within))

@@ -3,8 +3,6 @@ quantiles, hierarchy consistency and robust value outliers."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
