@@ -142,6 +142,16 @@ def test_long_lines_go_or_stay_whole(spark):
     assert [(r.n_lines, r.text) for r in got.collect()] == want
 
 
+def test_lines_of_any_length_are_compared_by_edits(spark):
+    rows = []
+    for n in (500, 1500):
+        words_of = prose(n, n).replace("\n", " ").split(" ")
+        rows += [(len(rows), " ".join(words_of)), (len(rows) + 1, " ".join(words_of[n // 2:] + words_of[:n // 2]))]
+    assert len(rows[0][1]) < 4_000 < len(rows[2][1])
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert [r.n_removed for r in got.collect()] == [0] * 4  # swapped halves have the same words, but far apart
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
