@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-#: Distinct values are sketched in ``2 ** SKETCH_BITS`` registers, which gives the relative error. A set is
-#: tested exactly unless it misses by this many errors.
+#: A column's distinct values are sketched in ``2 ** SKETCH_BITS`` registers, which gives the relative error. The
+#: estimate is taken to be up to so many errors off.
 SKETCH_BITS, SKETCH_ERROR, ERRORS = 12, 0.02, 5
-#: Sets whose distinct values are estimated in one pass.
+#: About so many rows rule out most column sets: two that agree in a set prove that it identifies nothing.
+TRIAL_ROWS = 100_000
+#: Column sets tried on those rows in one pass.
 SETS_PER_PASS = 64
 
 
@@ -21,32 +23,34 @@ def _identifies(rows: DataFrame, columns: tuple[str, ...]) -> bool:
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
 
 
-def _smallest_sets(rows: DataFrame, n_rows: int) -> list[tuple[str, ...]]:
-    """All identifying column sets of the smallest size, for ``n_rows`` distinct rows.
+def _not_ruled_out(trial: DataFrame, sets: list[tuple[str, ...]]) -> list[tuple[str, ...]]:
+    """The ``sets`` in which no two rows of ``trial`` agree."""
+    left = []
+    for at in range(0, len(sets), SETS_PER_PASS):
+        some = sets[at:at + SETS_PER_PASS]
+        # a hash takes NULL as a value of its own position
+        keys = F.array(*[F.xxhash64(*[x for c in s for x in (F.col(c), F.col(c).isNull())]) for s in some])
+        agreeing = trial.select(F.posexplode(keys).alias("set", "key")).groupBy("set", "key").count().where("count > 1")
+        out = {r[0] for r in agreeing.select("set").distinct().collect()}
+        left += [s for k, s in enumerate(some) if k not in out]
+    return left
+
+
+def _smallest_sets(rows: DataFrame, n_rows: int, values: dict[str, int]) -> list[tuple[str, ...]]:
+    """All identifying column sets of the smallest size, for ``n_rows`` distinct rows and about ``values`` values a column.
 
     Sets are tried level by level. One is ruled out unread if its columns have too few values
-    between them, then by a sketch of its distinct values; only those left are grouped.
+    between them, then by two rows of a small part that agree in it; those left are grouped over all rows.
     """
     columns = rows.columns
     if n_rows <= 1:
         return [(c,) for c in columns]
-    least, values = n_rows * (1 - ERRORS * SKETCH_ERROR), {}
-
-    def estimate(sets: list[tuple[str, ...]]) -> list[int]:
-        counts = []
-        for at in range(0, len(sets), SETS_PER_PASS):
-            # a hash takes NULL as a value of its own position
-            keys = [F.xxhash64(*[x for c in s for x in (F.col(c), F.col(c).isNull())]) for s in sets[at:at + SETS_PER_PASS]]
-            counts += rows.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(k, SKETCH_BITS)).alias(f"n{i}") for i, k in enumerate(keys)]).first()
-        return counts
-
+    part = F.pmod(F.xxhash64(*columns), F.lit(n_rows // TRIAL_ROWS + 1)) == 0
+    trial = cut_lineage(rows.where(part), "trial_rows") if n_rows > TRIAL_ROWS else rows
     for size in range(1, len(columns) + 1):
         sets = [s for s in combinations(columns, size)
-                if size == 1 or prod(values[c] * (1 + ERRORS * SKETCH_ERROR) + 1 for c in s) >= n_rows]
-        counts = estimate(sets)
-        if size == 1:
-            values = dict(zip(columns, counts))
-        found = [s for s, n in zip(sets, counts) if n >= least and _identifies(rows, s)]
+                if prod(values[c] * (1 + ERRORS * SKETCH_ERROR) + 1 for c in s) >= n_rows]
+        found = [s for s in _not_ruled_out(trial, sets) if _identifies(rows, s)]
         if found:
             return found
     return []
@@ -62,9 +66,10 @@ def smallest_keys(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
     for name, table in tables.items():
         rows = cut_lineage(table.distinct(), "distinct_rows")
-        n_rows = rows.count()
+        sketch = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(c), SKETCH_BITS))
+        seen = rows.agg(F.count(F.lit(1)), *[F.count_if(F.col(c).isNull()) for c in rows.columns], *map(sketch, rows.columns)).first()
+        n_rows, nulls, values = seen[0], dict(zip(rows.columns, seen[1:])), dict(zip(rows.columns, seen[1 + len(rows.columns):]))
         repeated = table.count() - n_rows
-        nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rows.columns]).first()
-        out += [(name, list(key), any(nulls[c] for c in key), repeated) for key in _smallest_sets(rows, n_rows)]
+        out += [(name, list(key), any(nulls[c] for c in key), repeated) for key in _smallest_sets(rows, n_rows, values)]
     spark = next(iter(tables.values())).sparkSession
     return spark.createDataFrame(out, "table_name string, key_columns array<string>, has_nulls boolean, repeated_rows bigint")
