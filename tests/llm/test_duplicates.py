@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from warehouse_ops.llm import decontaminate, lines, passages, similarity
+from warehouse_ops.llm.line_prints import line_prints
 
 from .texts import changed, corpus, prose, words
 
@@ -152,6 +154,14 @@ def test_lines_of_any_length_are_compared_by_edits(spark):
     assert [r.n_removed for r in got.collect()] == [0] * 4  # swapped halves have the same words, but far apart
 
 
+def test_lines_that_share_only_short_words_are_not_compared():
+    rows = [" ".join(["the", "of", "and", "to", "in", "that", *(f"{x}{chr(97 + n % 26)}{chr(97 + n // 26)}" for x in (
+        "walnut", "harbor", "silver", "planet", "window", "copper"))]) for n in range(400)]
+    batch = pa.record_batch([pa.array(range(len(rows)), pa.int64()), pa.array(rows)], ["row", "text"])
+    blocks = Counter(b for part in line_prints(iter([batch])) for found in part["blocks"].to_pylist() for b in set(found))
+    assert len(blocks) > 2 * len(rows) and max(blocks.values()) == 1
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
