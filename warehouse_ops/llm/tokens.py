@@ -9,6 +9,7 @@ needs only lengths never reads the ids.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1_000
 #: Bytes of text encoded at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 #: Text pieces whose ids a worker remembers, at about 40 bytes each; then it starts anew.
 REMEMBERED_PIECES = 2_000_000
 #: The table that finds them has two to the power of this many slots, twice as many as pieces.
@@ -32,15 +33,22 @@ SLOT_BITS = 22
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _LINE = re.compile(f" ?[^{_SPACE}]+")
+#: Letters alone, which the usual splitting pattern never takes apart.
+_WORD = re.compile(" ?[A-Za-z\\xc0-\\xd6\\xd8-\\xf6\\xf8-\\u017f]+")
 
 _code = np.arange(256)
-_VISIBLE = (_code > 32) & (_code < 127)
-_LETTER = np.isin(_code, np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
-_MARK = _VISIBLE & ~_LETTER & ~((_code >= 48) & (_code < 58))
+_OWN = (_code > 32) & (_code < 127) | (_code > 160) & (_code != 173)
+#: The characters by which byte-level vocabularies write bytes: visible ones stand for themselves.
+_WRITTEN = np.where(_OWN, _code, 255 + np.cumsum(~_OWN)).astype("<u4")
 
 _encoders: dict[str, "Encoder"] = {}
 
 
+def _between(data: np.ndarray, low: str, high: str) -> np.ndarray:
+    """Which bytes are ASCII characters from ``low`` to ``high``; smaller ones wrap around and are out as well."""
+    return data - np.uint8(ord(low)) <= np.uint8(ord(high) - ord(low))
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where pieces begin that byte-level vocabularies never join a token across.
 
@@ -51,12 +59,14 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     begins, between = np.zeros(len(data) + 1, bool), np.zeros(len(data), bool)
     lead = (data >= 0xC3) & (data <= 0xC5)
     accented = np.concatenate(([False], lead[:-1]))
-    between[1:-1] = (_VISIBLE[data] | accented)[:-2] & (_VISIBLE[data] | lead)[2:]
+    visible = _between(data, "!", "~")
+    between[1:-1] = (visible | accented)[:-2] & (visible | lead)[2:]
     line_end = between & (data == 10)
     begins[:-1] = line_end | (between & (data == 32))
     begins[1:] |= line_end
-    letter = _LETTER[data] | (accented & (data != 0x97) & (data != 0xB7))
-    begins[1:-1] |= letter[:-1] & _MARK[data[1:]]
+    latin = _between(data | np.uint8(32), "a", "z")
+    letter = latin | (accented & (data != 0x97) & (data != 0xB7))
+    begins[1:-1] |= letter[:-1] & (visible & ~latin & ~_between(data, "0", "9"))[1:]
     begins[offsets] = True
     return np.flatnonzero(begins[:-1])
 
@@ -77,11 +87,27 @@ class Encoder:
         #: Whether a match depends on the characters around it.
         self.in_context = any(t.single_word or t.lstrip or t.rstrip for t in added)
         self.line_end = self._ids("\n")
+        self.of_words = self._for_words(json.loads(tokenizer))
         self._forget()
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _for_words(self, settings: dict):
+        """The tokenizer without its splitting into words, for text that is split and written as bytes; None if that isn't the usual one."""
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import Split
+        split = settings.get("pre_tokenizer") or {}
+        usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        if not usual or settings.get("normalizer") or any(_WORD.fullmatch(token.decode() + "a") for token in self.added):
+            return None
+        plain = Tokenizer.from_str(json.dumps(settings | {"added_tokens": [], "post_processor": None}))
+        plain.pre_tokenizer = Split(chr(_WRITTEN[10]), "isolated")
+        return plain
+
+    def _ids(self, text: str, words: bool = False) -> np.ndarray:
+        tokenizer = self.of_words if words else self.tokenizer
+        if words:
+            text = _WRITTEN[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le")
         # the fast form leaves out character offsets
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
 
     def _forget(self) -> None:
         self.slots, self.numbers = np.zeros(1 << SLOT_BITS, np.uint64), np.zeros(1 << SLOT_BITS, np.int32)
@@ -140,22 +166,27 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         """Encode new pieces, many at a time as lines: a line end after a piece is always a token."""
-        plain = np.fromiter((_LINE.fullmatch(p) is not None and not (self.in_context and self.any_added.search(p.encode()))
-                             for p in pieces), bool, len(pieces))
-        lines = [p for p, is_line in zip(pieces, plain) if is_line]
+        def kind(piece: str) -> int:
+            if self.of_words and _WORD.fullmatch(piece):
+                return 0
+            return 1 if _LINE.fullmatch(piece) and not (self.in_context and self.any_added.search(piece.encode())) else 2
+
+        kinds = np.fromiter(map(kind, pieces), np.int8, len(pieces))
         ids, counts = [], []
-        for at in range(0, len(lines), 20_000):
-            flat = self._ids("\n".join(lines[at:at + 20_000]) + "\n")
-            line_end = flat == self.line_end[0]
-            ids.append(flat[~line_end])
-            counts.append(np.diff(np.flatnonzero(line_end), prepend=-1) - 1)
-        for piece in (p for p, is_line in zip(pieces, plain) if not is_line):
-            ids.append(self._ids(piece))
+        for k in (0, 1):
+            lines = [pieces[i] for i in np.flatnonzero(kinds == k).tolist()]
+            for at in range(0, len(lines), 20_000):
+                flat = self._ids("\n".join(lines[at:at + 20_000]) + "\n", words=k == 0)
+                line_end = flat == self.line_end[0]
+                ids.append(flat[~line_end])
+                counts.append(np.diff(np.flatnonzero(line_end), prepend=-1) - 1)
+        for i in np.flatnonzero(kinds == 2).tolist():
+            ids.append(self._ids(pieces[i]))
             counts.append([len(ids[-1])])
         count = np.concatenate(counts).astype(np.int64)
         self.first = np.append(self.first, len(self.pool) + np.cumsum(count) - count)
         self.count, self.pool = np.append(self.count, count), np.concatenate((self.pool, *ids))
-        new = np.concatenate((hashes[plain], hashes[~plain]))
+        new = hashes[np.argsort(kinds, kind="stable")]
         number = np.arange(len(self.first) - len(new), len(self.first))
         while len(new):
             slot = self._slots_of(new)

@@ -24,6 +24,9 @@ SLICE_BYTES = 2_000_000
 _rng = np.random.default_rng(20240607)
 _BYTE_CODES = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+#: The longest powers of each base so far; longer ones than a slice needs aren't kept.
+_powers: dict[int, np.ndarray] = {}
 
 
 def word_count(text: Column) -> Column:
@@ -52,10 +55,14 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    if n:
-        out[0] = 1
-    return np.multiply.accumulate(out)
+    if len(known := _powers.get(base, ())) >= max(n, 1):
+        return known[:n]
+    out = np.full(max(n, 1), base, np.uint64)
+    out[0] = 1
+    out = np.multiply.accumulate(out)
+    if n <= SLICE_BYTES:
+        _powers[base] = out
+    return out[:n]
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +113,10 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -
 def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash each run ``data[starts[i]:starts[i + 1]]`` of bytes; the last one goes to the end."""
     lengths = np.diff(np.append(starts, len(data)))
-    depth = np.arange(len(data) - starts[0]) - np.repeat(starts - starts[0], lengths)
-    terms = _BYTE_CODES[data[starts[0]:]] * powers(int(lengths.max()))[depth]
-    return mix(np.add.reduceat(terms, starts - starts[0]) + lengths.astype(np.uint64))
+    at = starts - starts[0]
+    # powers count from the first run on, and each sum is taken back to its own start
+    terms = _BYTE_CODES[data[starts[0]:]] * powers(len(data) - int(starts[0]))
+    return mix(np.add.reduceat(terms, at) * powers(int(at[-1]) + 1, _INVERSE)[at] + lengths.astype(np.uint64))
 
 
 def shingles(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
