@@ -13,7 +13,7 @@ from warehouse_ops.plans import merge, rules
 from warehouse_ops.sources.tables import Indicators
 from warehouse_ops.streaming import realizations as S
 
-from .conftest import data, spark_rows
+from .conftest import data, plan_text, spark_rows
 
 
 def arrivals(rows, chunks):
@@ -134,3 +134,13 @@ def test_rows_weeks_out_of_order_are_kept_once(spark, scratch):
         assert Counter(spark_rows(got)) == want
     totals = S.newest_totals(spark, root).agg(F.sum(F.col("on_time") + F.col("late"))).first()[0]
     assert totals == 8
+
+
+def test_new_rows_are_found_with_one_shuffle(spark):
+    schema = "row_id long, nvalor double, loaded_at timestamp"
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([(1, 2.0, at), (1, 2.0, at), (2, None, None), (3, 1.0, at), (None, None, None)], schema)
+    stored = spark.createDataFrame([(2, None, None), (3, 1.5, at), (4, 1.0, at), (None, None, None)], schema)
+    got = S.rows_not_in(batch, stored)
+    assert sorted(r[:2] for r in got.collect()) == [(1, 2.0), (3, 1.0)]
+    assert plan_text(got.select("*")).count("hashpartitioning") == 1

@@ -32,18 +32,29 @@ def read_realizations(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+def rows_not_in(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that ``stored`` lacks, compared on all columns, NULL equal to NULL.
+
+    Equal rows of both tables meet in one group, so every row is shuffled once.
+    """
+    both = batch.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
+    return both.groupBy(*batch.columns).agg(F.bool_or("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
+
+
 def _store_new_rows(batch: DataFrame, batch_id: int, sink: str) -> DataFrame:
     """Store the distinct rows of a batch that no earlier batch stored; returns them."""
     spark = batch.sparkSession
-    batch = batch.withColumn(DAY, F.coalesce(utc_date("loaded_at").cast("string"), F.lit("none")))
-    days = [r[0] for r in batch.select(DAY).distinct().collect()]  # one row per calendar day
     earlier = read_commits(spark, sink, [n for n in committed(spark, sink) if n < batch_id])
-    # both sides are distinct and compared on all columns, NULL equal to NULL
-    fresh = batch.distinct() if earlier is None else batch.subtract(
-        earlier.where(F.col(DAY).isin(days)).select(*batch.columns))
+    if earlier is None:
+        fresh = batch.distinct()
+    else:
+        # one row per calendar day
+        days = [str(r[0] or "none") for r in batch.select(utc_date("loaded_at")).distinct().collect()]
+        fresh = rows_not_in(batch, earlier.where(F.col(DAY).isin(days)).select(*batch.columns))
     path = commit_folder(sink, batch_id)
-    # sorted, so that a later batch skips the row groups of other days
-    fresh.sortWithinPartitions(DAY).write.mode("overwrite").parquet(path)
+    # sorted by time and thus by day, so that a later batch skips the row groups of other days
+    (fresh.withColumn(DAY, F.coalesce(utc_date("loaded_at").cast("string"), F.lit("none")))
+     .sortWithinPartitions("loaded_at").write.mode("overwrite").parquet(path))
     return spark.read.parquet(path).drop(DAY)
 
 
