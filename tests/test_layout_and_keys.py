@@ -75,6 +75,28 @@ def test_smallest_keys_equal_trying_all_sets(spark, dataset):
     assert got == Counter((t, *key) for t, df in tables.items() for key in plain_keys([tuple(r) for r in df.collect()], df.columns))
 
 
+def test_keys_are_the_same_however_few_rows_are_tried_first(spark, monkeypatch):
+    rng = random.Random(7)
+    made = [(rng.randint(0, 40), rng.choice([None, 0.0, -0.0, 1.5]), rng.choice([None, "", "a", "A"]), rng.randint(0, 60)) for _ in range(400)]
+    table = spark.createDataFrame(made + made[:30], "a int, b double, c string, d int").repartition(8)
+    want = {("made", *key) for key in plain_keys(made + made[:30], table.columns)}
+    for tried in (20, 150, 100_000):
+        monkeypatch.setattr(keys, "TRIAL_ROWS", tried)
+        assert {(r[0], tuple(r[1]), r[2], r[3]) for r in keys.smallest_keys({"made": table}).collect()} == want
+    # all rows were tried, so they need not be grouped again
+    monkeypatch.setattr(keys, "_identifies", lambda rows, columns: pytest.fail("grouped twice"))
+    assert keys.smallest_keys({"made": table}).count() == len(want)
+
+
+def test_rows_tried_first_come_from_few_files(spark, scratch, monkeypatch):
+    spark.range(4000).repartition(8, "id").write.parquet(scratch + "/rows")
+    rows = spark.read.parquet(scratch + "/rows")
+    files = {r.id: r.file for r in rows.select("id", F.input_file_name().alias("file")).collect()}
+    monkeypatch.setattr(keys, "TRIAL_ROWS", 100)
+    tried = [r.id for r in keys._trial_rows(rows, 4000).collect()]
+    assert 20 < len(tried) < 200 and len({files[k] for k in tried}) == 1
+
+
 def spread(values):
     middle = statistics.median(values)
     return sum(abs(v - middle) for v in values)
