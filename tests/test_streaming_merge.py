@@ -115,6 +115,21 @@ def test_rows_landing_on_a_merged_day_are_merged_by_the_next_run(spark, scratch)
         assert Counter(spark_rows(got.select(*spread.columns))) == Counter(spark_rows(spread))
 
 
+def test_only_the_latest_version_of_a_day_is_labelled(spark, scratch, monkeypatch):
+    at = lambda day, hour: dt.datetime(2024, 5, day, hour, tzinfo=dt.timezone.utc)
+    versions = [(1, 1.0, at(1, 3)), (1, 2.0, at(1, 9)), (1, 2.0, at(1, 9)), (1, None, at(2, 3)), (2, 5.0, at(1, 3)), (None, 7.0, at(2, 3)), (None, 8.0, at(2, 4))]
+    rows = spark.createDataFrame([(k, 1 if k else None, 10, 20, 30, None, None, t.date(), v, t) for k, v, t in versions],
+                                 "row_id long, ncodind long, ncodnivel1 long, ncodnivel2 long, ncodnivel3 long, ncodnivel4 long, "
+                                 "ncodnivel5 long, fecha date, nvalor double, loaded_at timestamp")
+    rule_rows = spark.createDataFrame([(1, 20, "E"), (1, 20, "E")], "ncodind long, ncodnivel long, flag string")
+    indicators = spark.createDataFrame([(1, "I")], "ncodind long, tipo_operacion string")
+    labelled = []
+    monkeypatch.setattr(merge, "resolve_indicator_rules", lambda df, *a: labelled.append(df.count()) or rules.resolve_indicator_rules(df, *a))
+    got = merge.merge_days(spark, rows, rule_rows, indicators, os.path.join(scratch, "target"))
+    assert {(r.row_id, r.nvalor, r.Resultado) for r in got.collect()} == {(1, None, "N"), (2, 5.0, "N"), (None, 8.0, "S")}
+    assert labelled == [4]
+
+
 def test_rows_weeks_out_of_order_are_kept_once(spark, scratch):
     rows = Indicators.from_folder(spark, data("sf0.001")).rows.dropDuplicates(["row_id"]).limit(4)
     days = F.col("row_id") * 0

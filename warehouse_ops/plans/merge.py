@@ -80,9 +80,11 @@ def merge_days(spark: SparkSession, rows: DataFrame, rules: DataFrame, indicator
         return merged_target(spark, target_root)
     day = utc_date("loaded_at")
     arrived = rows.join(bounded_broadcast(days.select("batch_day")), day.eqNullSafe(F.col("batch_day")), "left_semi")
-    labelled = resolve_indicator_rules(arrived, rules, indicators).withColumn("batch_day", day)
+    # labelled after older versions are gone, so that the rows sent to find these carry no labels
+    latest = latest_versions(arrived.withColumn("batch_day", day), ["row_id", "batch_day"], "loaded_at")
+    labelled = resolve_indicator_rules(latest, rules, indicators)
     slices = -(-days.agg(F.max("source_rows")).first()[0] // ROWS_PER_TASK)
-    (latest_versions(labelled, ["row_id", "batch_day"], "loaded_at").repartition("batch_day", F.pmod("row_id", F.lit(slices)))
+    (labelled.repartition("batch_day", F.pmod("row_id", F.lit(slices)))
      .write.mode("overwrite").partitionBy("batch_day").parquet(commit_folder(f"{target_root}/days", number)))
     days.write.mode("overwrite").parquet(commit_folder(f"{target_root}/counts", number))
     if compact_at_end:
